@@ -73,3 +73,13 @@ def day_range_filter(ts: str, start, end) -> Column:
 
 def days_between(start, end) -> int:
     return (as_date(end) - as_date(start)).days + 1
+
+
+def epoch_micros(ts: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a ``timestamp_ntz``, on the wall clock.
+
+    Casting to a zoned timestamp first would make gaps depend on the session
+    time zone and its daylight-saving shifts.
+    """
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from martlane import schemas
 from martlane.functions.dates import as_date, date_id, date_literal
 from martlane.operators.upsert import read_table, upsert
-from martlane.plans import marts
+from martlane.plans import analytics, marts, quality, traffic
 from martlane.runtime import scratch_dir
+from martlane.sources import quarantine
 from martlane.sources.raw import Tables
 
 START = "2024-11-01"
@@ -67,3 +68,291 @@ def daily_product_performance(spark: SparkSession, source_dir: str, start=START,
 def daily_overall_metrics(spark: SparkSession, source_dir: str, start=START, end=END, now=NOW, work_dir=None) -> DataFrame:
     """Site-wide daily users, sessions, requests, sales, revenue, bounce and conversion; upserted."""
     return _stored_mart(spark, source_dir, "daily_overall_metrics", start, end, now, work_dir)
+
+
+# --- analytics over accepted rows ---------------------------------------------
+
+def _t(spark: SparkSession, source_dir: str) -> Tables:
+    return Tables(spark, source_dir)
+
+
+def product_performance(spark, source_dir):
+    """Completed orders, units, revenue and distinct buyers per catalogue product."""
+    t = _t(spark, source_dir)
+    return analytics.product_performance(t.accepted("shop_products"), t.accepted("shop_transactions"))
+
+
+def user_engagement(spark, source_dir):
+    """Per user with requests: active days, sessions, requests, first and last request."""
+    return traffic.user_engagement(_t(spark, source_dir).accepted("activity_logs"))
+
+
+def cohort_retention(spark, source_dir):
+    """Buyers by first-purchase week and weeks since, with the share of the cohort."""
+    return analytics.cohort_retention(_t(spark, source_dir).accepted("shop_transactions"))
+
+
+def customer_lifetime_value(spark, source_dir):
+    """Per buyer: orders, revenue, mean order value, first and last order, lifespan."""
+    return analytics.customer_lifetime_value(_t(spark, source_dir).accepted("shop_transactions"))
+
+
+def top_customers_by_revenue(spark, source_dir, k=10):
+    """The k users with the most completed revenue, with name, email and country."""
+    t = _t(spark, source_dir)
+    return analytics.top_customers_by_revenue(t.accepted("shop_users"), t.accepted("shop_transactions"), k)
+
+
+def customer_retention_rate(spark, source_dir):
+    """Share of each week's buyers who buy again the following week."""
+    return analytics.customer_retention_rate(_t(spark, source_dir).accepted("shop_transactions"))
+
+
+def country_engagement(spark, source_dir):
+    """Per country: active users, sessions, requests and requests per active user."""
+    t = _t(spark, source_dir)
+    return traffic.country_engagement(t.accepted("shop_users"), t.accepted("activity_logs"))
+
+
+def order_value_by_country(spark, source_dir):
+    """Completed orders, buyers, revenue and mean order value per buyer country."""
+    t = _t(spark, source_dir)
+    return analytics.order_value_by_country(t.accepted("shop_users"), t.accepted("shop_transactions"))
+
+
+def new_vs_returning_daily(spark, source_dir, start=START, end=END):
+    """Per day: active users split into first-time and returning."""
+    t = _t(spark, source_dir)
+    return traffic.new_vs_returning_daily(t.accepted("calendar_days"), t.accepted("activity_logs"), start, end)
+
+
+def rolling_active_users(spark, source_dir, start=START, end=END):
+    """Daily, weekly and monthly active users per day."""
+    t = _t(spark, source_dir)
+    return traffic.rolling_active_users(t.accepted("calendar_days"), t.accepted("activity_logs"), start, end)
+
+
+def rfm_segments(spark, source_dir, as_of="2025-01-01"):
+    """Recency, frequency and monetary scores (1-5) per buyer."""
+    return analytics.rfm_segments(_t(spark, source_dir).accepted("shop_transactions"), as_of)
+
+
+def peak_usage_hours(spark, source_dir):
+    """Requests and distinct users per hour of day, ranked by requests."""
+    return traffic.peak_usage_hours(_t(spark, source_dir).accepted("activity_logs"))
+
+
+def day_of_week_performance(spark, source_dir):
+    """Requests, mean response time, completed orders and revenue per ISO weekday."""
+    t = _t(spark, source_dir)
+    return traffic.day_of_week_performance(
+        t.accepted("calendar_days"), t.accepted("activity_logs"), t.accepted("shop_transactions")
+    )
+
+
+def average_session_duration(spark, source_dir):
+    """Mean first-to-last elapsed time of sessions; single hits count zero."""
+    return traffic.average_session_duration(_t(spark, source_dir).accepted("activity_logs"))
+
+
+def error_rate_by_page(spark, source_dir):
+    """Requests, client and server errors and error rate per page path."""
+    return traffic.error_rate_by_page(_t(spark, source_dir).accepted("activity_logs"))
+
+
+def hourly_traffic_heatmap(spark, source_dir, start=START, end=END):
+    """Requests, users and mean response time for every hour of every day in a range."""
+    t = _t(spark, source_dir)
+    return traffic.hourly_traffic_heatmap(t.accepted("calendar_days"), t.accepted("activity_logs"), start, end)
+
+
+def heavy_users(spark, source_dir, start=START, end=END, k=5):
+    """Per day, the k users with the most requests and their share of traffic."""
+    t = _t(spark, source_dir)
+    return traffic.heavy_users(t.accepted("calendar_days"), t.accepted("activity_logs"), start, end, k)
+
+
+def payment_method_daily(spark, source_dir, start=START, end=END):
+    """Completed orders and revenue per day and payment method."""
+    t = _t(spark, source_dir)
+    return analytics.payment_method_daily(t.accepted("calendar_days"), t.accepted("shop_transactions"), start, end)
+
+
+def category_profitability(spark, source_dir):
+    """Completed revenue, cost of goods, profit and margin per product category."""
+    t = _t(spark, source_dir)
+    return analytics.category_profitability(t.accepted("shop_products"), t.accepted("shop_transactions"))
+
+
+def viewed_never_purchased(spark, source_dir):
+    """Catalogue products viewed but never sold."""
+    t = _t(spark, source_dir)
+    return analytics.viewed_never_purchased(
+        t.accepted("shop_products"), t.accepted("activity_logs"), t.accepted("shop_transactions")
+    )
+
+
+def refund_rate_by_category(spark, source_dir):
+    """Completed and refunded purchases and the refund rate per category."""
+    t = _t(spark, source_dir)
+    return analytics.refund_rate_by_category(t.accepted("shop_products"), t.accepted("shop_transactions"))
+
+
+def price_mismatch_report(spark, source_dir):
+    """Purchases charged off list price or with a total other than quantity times price."""
+    t = _t(spark, source_dir)
+    return quality.price_mismatch_report(t.accepted("shop_products"), t.accepted("shop_transactions"))
+
+
+def product_copurchase_pairs(spark, source_dir, min_baskets=2):
+    """Product pairs bought by one user on one day, with their basket counts."""
+    return analytics.product_copurchase_pairs(_t(spark, source_dir).accepted("shop_transactions"), min_baskets)
+
+
+def purchase_funnel(spark, source_dir, start=START, end=END):
+    """Per day, users at each funnel stage."""
+    t = _t(spark, source_dir)
+    return traffic.purchase_funnel(
+        t.accepted("calendar_days"), t.accepted("activity_logs"), t.accepted("shop_transactions"), start, end
+    )
+
+
+def abandoned_carts(spark, source_dir):
+    """Sessions with a cart add and no completed purchase within a day of their end."""
+    t = _t(spark, source_dir)
+    return traffic.abandoned_carts(t.accepted("activity_logs"), t.accepted("shop_transactions"))
+
+
+def session_summary(spark, source_dir):
+    """One fact row per web session."""
+    return traffic.session_summary(_t(spark, source_dir).accepted("activity_logs"))
+
+
+def sessionize_by_gap(spark, source_dir, gap_minutes=30):
+    """Sessions inferred from request times with an inactivity gap."""
+    return traffic.sessionize_by_gap(_t(spark, source_dir).accepted("activity_logs"), gap_minutes)
+
+
+def referrer_attribution(spark, source_dir):
+    """Completed sales credited to the referrer of the last same-day click on the product."""
+    t = _t(spark, source_dir)
+    return analytics.referrer_attribution(t.accepted("clickstream"), t.accepted("shop_transactions"))
+
+
+def first_touch_channels(spark, source_dir):
+    """Users and completed revenue by the referrer of each user's first click."""
+    t = _t(spark, source_dir)
+    return analytics.first_touch_channels(t.accepted("clickstream"), t.accepted("shop_transactions"))
+
+
+def device_browser_mix(spark, source_dir):
+    """Clicks, users and mean dwell time per device type and browser."""
+    return analytics.device_browser_mix(_t(spark, source_dir).accepted("clickstream"))
+
+
+def revenue_rollup(spark, source_dir):
+    """Completed revenue by country and category with subtotals and a grand total."""
+    t = _t(spark, source_dir)
+    return analytics.revenue_rollup(t.accepted("shop_users"), t.accepted("shop_products"), t.accepted("shop_transactions"))
+
+
+def repeat_purchase_interval(spark, source_dir):
+    """Per repeat buyer, the mean, smallest and largest gap between completed purchases."""
+    return analytics.repeat_purchase_interval(_t(spark, source_dir).accepted("shop_transactions"))
+
+
+def brand_supplier_sales(spark, source_dir):
+    """Completed orders, units, revenue, cost and profit per brand and supplier."""
+    t = _t(spark, source_dir)
+    return analytics.brand_supplier_sales(t.accepted("shop_products"), t.accepted("shop_transactions"))
+
+
+def approx_daily_distinct_users(spark, source_dir, start=START, end=END):
+    """Approximate distinct active users per day."""
+    t = _t(spark, source_dir)
+    return traffic.approx_daily_distinct_users(t.accepted("calendar_days"), t.accepted("activity_logs"), start, end)
+
+
+def approx_response_time_quantiles(spark, source_dir, start=START, end=END):
+    """Approximate median, 95th and 99th percentile response time per day."""
+    t = _t(spark, source_dir)
+    return traffic.approx_response_time_quantiles(t.accepted("calendar_days"), t.accepted("activity_logs"), start, end)
+
+
+def approx_top_viewed_products(spark, source_dir, k=20):
+    """The most viewed product pages with their view counts."""
+    return traffic.approx_top_viewed_products(_t(spark, source_dir).accepted("activity_logs"), k)
+
+
+def top_users_by_transactions(spark, source_dir, k=10):
+    """The k users with the most purchases of any status, with name, email and spend."""
+    t = _t(spark, source_dir)
+    return analytics.top_users_by_transactions(t.accepted("shop_users"), t.accepted("shop_transactions"), k)
+
+
+def entity_totals(spark, source_dir):
+    """Distinct users and distinct products in one row."""
+    t = _t(spark, source_dir)
+    return analytics.entity_totals(t.raw("shop_users"), t.raw("shop_products"))
+
+
+def users_by_country(spark, source_dir):
+    """Users and active users per country value."""
+    return analytics.users_by_country(_t(spark, source_dir).accepted("shop_users"))
+
+
+def daily_revenue_trend(spark, source_dir, start=START, end=END):
+    """Completed orders and revenue per calendar day, idle days zero."""
+    t = _t(spark, source_dir)
+    return analytics.daily_revenue(t.accepted("calendar_days"), t.accepted("shop_transactions"), start, end)
+
+
+def window_revenue_change(spark, source_dir, start=START, end=END):
+    """Day-over-day change in completed revenue."""
+    t = _t(spark, source_dir)
+    return analytics.window_revenue_change(t.accepted("calendar_days"), t.accepted("shop_transactions"), start, end)
+
+
+def window_revenue_frames(spark, source_dir, start=START, end=END, days=7):
+    """Running total and trailing mean of completed revenue per day."""
+    t = _t(spark, source_dir)
+    return analytics.window_revenue_frames(t.accepted("calendar_days"), t.accepted("shop_transactions"), start, end, days)
+
+
+def window_rank_products(spark, source_dir, k=3):
+    """Top k products per category by completed revenue, ties kept."""
+    t = _t(spark, source_dir)
+    return analytics.window_rank_products(t.accepted("shop_products"), t.accepted("shop_transactions"), k)
+
+
+def product_conversion_ranking(spark, source_dir, start=START, end=END, k=10, now=NOW):
+    """Top products by summed sales over summed views from the product mart."""
+    t = _t(spark, source_dir)
+    mart = compute_mart(t, "daily_product_performance", start, end, now)
+    return analytics.product_conversion_ranking(mart, t.accepted("shop_products"), k)
+
+
+def data_quality_report(spark, source_dir):
+    """Violations per table and rule over the raw rows."""
+    t = _t(spark, source_dir)
+    return quality.data_quality_report({n: t.raw(n) for n in schemas.TABLES})
+
+
+def late_arrival_report(spark, source_dir):
+    """Per fact table and event day, rows that landed too late for the next day's refresh."""
+    t = _t(spark, source_dir)
+    return quality.late_arrival_report({n: t.accepted(n) for n in schemas.FACTS})
+
+
+def mart_reconciliation(spark, source_dir, start=START, end=END, now=NOW):
+    """Per day, the user mart's totals against the overall mart's and their gaps."""
+    t = _t(spark, source_dir)
+    return quality.mart_reconciliation(
+        compute_mart(t, "daily_user_metrics", start, end, now), compute_mart(t, "daily_overall_metrics", start, end, now)
+    )
+
+
+def quarantine_rows(spark, source_dir):
+    """The verdict on every raw row: accepted, or rejected with its reason."""
+    t = _t(spark, source_dir)
+    return quarantine.quarantine_report({n: t.raw(n) for n in schemas.TABLES})
