@@ -243,9 +243,11 @@ def _seconds_between(a: str, b: str) -> F.Column:
 def average_session_duration(activity: DataFrame) -> DataFrame:
     """Sessions, mean first-to-last elapsed seconds (single hits count 0), single-hit sessions."""
     sessions = _session_bounds(activity.where(F.col("session_id").isNotNull()), ["session_id"])
+    # Sum exact microseconds, then divide once: the mean does not depend on summation order.
+    span = epoch_micros("session_end") - epoch_micros("session_start")
     return sessions.agg(
         F.count(F.lit(1)).alias("sessions"),
-        F.avg(_seconds_between("session_start", "session_end")).alias("avg_duration_seconds"),
+        (F.sum(span).cast("double") / F.count(F.lit(1)) / SECONDS).alias("avg_duration_seconds"),
         F.count_if(F.col("requests") == 1).alias("single_hit_sessions"),
     )
 
@@ -256,7 +258,7 @@ s AS (
   FROM acc_activity WHERE session_id IS NOT NULL GROUP BY 1
 )
 SELECT CAST(count(*) AS BIGINT) AS sessions,
-       avg(CAST(epoch_us(b) - epoch_us(a) AS DOUBLE) / 1000000.0) AS avg_duration_seconds,
+       CAST(sum(epoch_us(b) - epoch_us(a)) AS DOUBLE) / count(*) / 1000000.0 AS avg_duration_seconds,
        CAST(count(*) FILTER (WHERE n = 1) AS BIGINT) AS single_hit_sessions
 FROM s
 """
