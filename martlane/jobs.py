@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from martlane import schemas
 from martlane.functions.dates import as_date, date_id, date_literal
 from martlane.operators.upsert import read_table, upsert
-from martlane.plans import analytics, marts, quality, traffic
+from martlane.plans import analytics, marts, pipelines, quality, traffic
 from martlane.runtime import scratch_dir
 from martlane.sources import quarantine
 from martlane.sources.raw import Tables
@@ -356,3 +356,29 @@ def quarantine_rows(spark, source_dir):
     """The verdict on every raw row: accepted, or rejected with its reason."""
     t = _t(spark, source_dir)
     return quarantine.quarantine_report({n: t.raw(n) for n in schemas.TABLES})
+
+
+# --- pipelines -----------------------------------------------------------------
+
+
+def refresh_marts(spark, source_dir, start=START, end=END, now=NOW, work_dir=None):
+    """Recompute the three marts for a range, upsert them, and report stored row counts."""
+    work_dir = work_dir or scratch_dir(spark, "warehouse")
+    return pipelines.refresh_marts(_t(spark, source_dir), work_dir, start, end, now)
+
+
+def export_marts_csv(spark, source_dir, start=START, end=END, now=NOW, out_dir=None):
+    """Publish the three marts for a range as header CSV folders; report rows written."""
+    out_dir = out_dir or scratch_dir(spark, "export")
+    return pipelines.export_marts_csv(_t(spark, source_dir), out_dir, start, end, now)
+
+
+def warehouse_sql(spark, source_dir, sql=None, start=START, end=END, now=NOW):
+    """Ad-hoc Spark SQL over the accepted tables and the marts of a range."""
+    return pipelines.warehouse_sql(_t(spark, source_dir), sql or pipelines.DEFAULT_WAREHOUSE_SQL, start, end, now)
+
+
+def ingest_warehouse(spark, csv_dir, warehouse_dir=None):
+    """Daily full load of six CSV folders into the warehouse; returns the per-table audit."""
+    warehouse_dir = warehouse_dir or scratch_dir(spark, "warehouse")
+    return pipelines.ingest_warehouse(spark, csv_dir, warehouse_dir)

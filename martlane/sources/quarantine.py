@@ -112,17 +112,25 @@ def flag_rows(table: str, df: DataFrame, users: DataFrame | None = None, product
     return out.select(*cols, "reject_reason")
 
 
-def report_rows(table: str, flagged: DataFrame) -> DataFrame:
-    """One quarantine report row per raw row: table, id, landed_at, verdict."""
+def report_rows(table: str, flagged: DataFrame, keep_row: bool = False) -> DataFrame:
+    """One quarantine report row per raw row: table, id, landed_at, verdict.
+
+    With ``keep_row`` the raw row itself is kept as JSON text in ``row``.
+    """
     key = schemas.KEYS[table]
     rid = date_id(key).cast("long") if table == "calendar_days" else F.col(key).cast("long")
     landed = F.col("landed_at") if "landed_at" in flagged.columns else F.lit(None).cast("timestamp_ntz")
+    extra = []
+    if keep_row:
+        raw_cols = [c for c in flagged.columns if c != "reject_reason"]
+        extra = [F.to_json(F.struct(*[F.col(c) for c in raw_cols])).alias("row")]
     return flagged.select(
         F.lit(table).alias("table_name"),
         rid.alias("id"),
         landed.alias("landed_at"),
         F.col("reject_reason").isNull().alias("accepted"),
         F.col("reject_reason"),
+        *extra,
     )
 
 
