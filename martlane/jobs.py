@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from martlane import schemas
 from martlane.functions.dates import as_date, date_id, date_literal
 from martlane.operators.upsert import read_table, upsert
-from martlane.plans import analytics, marts, pipelines, quality, traffic
+from martlane.plans import analytics, behaviour, marts, pipelines, quality, traffic
 from martlane.runtime import scratch_dir
 from martlane.sources import quarantine
 from martlane.sources.raw import Tables
@@ -382,3 +382,30 @@ def ingest_warehouse(spark, csv_dir, warehouse_dir=None):
     """Daily full load of six CSV folders into the warehouse; returns the per-table audit."""
     warehouse_dir = warehouse_dir or scratch_dir(spark, "warehouse")
     return pipelines.ingest_warehouse(spark, csv_dir, warehouse_dir)
+
+
+# --- behavioural models -----------------------------------------------------------
+
+
+def page_transition_rank(spark, source_dir):
+    """Random-surfer score of pages over in-session page transitions."""
+    return behaviour.page_transition_rank(_t(spark, source_dir).accepted("activity_logs"))
+
+
+def shared_ip_user_groups(spark, source_dir):
+    """Groups of accounts linked through shared IP addresses."""
+    return behaviour.shared_ip_user_groups(_t(spark, source_dir).accepted("activity_logs"))
+
+
+def customer_kmeans_segments(spark, source_dir, k=4):
+    """Behavioural segments of buyers by k-means."""
+    t = _t(spark, source_dir)
+    return behaviour.customer_kmeans_segments(t.accepted("activity_logs"), t.accepted("shop_transactions"), k)
+
+
+def purchase_propensity(spark, source_dir, cutoff="2024-12-17 00:00:00"):
+    """Held-out users' scored chance of a completed purchase in the two weeks after a cutoff."""
+    t = _t(spark, source_dir)
+    return behaviour.purchase_propensity(
+        t.accepted("activity_logs"), t.accepted("shop_transactions"), t.accepted("clickstream"), cutoff
+    )
