@@ -83,3 +83,9 @@ def epoch_micros(ts: str | Column) -> Column:
     """
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+
+
+def hour_start(ts: str | Column) -> Column:
+    """The wall-clock hour an event time falls in, as ``timestamp_ntz`` (no time-zone round trip)."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))

@@ -51,15 +51,15 @@ def read_table(spark, path: str, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def _partition_values(spark, path: str, partition_col: str) -> list[int]:
-    """Values of the ``col=value`` sub-folders of a partitioned dataset."""
+def _partition_values(spark, path: str, partition_col: str) -> list[str]:
+    """Values (as folder text) of the ``col=value`` sub-folders of a partitioned dataset."""
     fs, hpath = fs_and_path(spark, path)
     out = []
     if fs.exists(hpath):
         for status in fs.listStatus(hpath):
             name = status.getPath().getName()
             if status.isDirectory() and name.startswith(partition_col + "="):
-                out.append(int(name.split("=", 1)[1]))
+                out.append(name.split("=", 1)[1])
     return sorted(out)
 
 
@@ -101,7 +101,9 @@ def upsert(
         if not path_exists(spark, target):
             staged.write.mode("overwrite").options(**writer_opts).partitionBy(partition_col).parquet(target)
             return len(touched)
-        old = read_table(spark, target, schema).where(F.col(partition_col).isin(touched))
+        ptype = schema[partition_col].dataType
+        values = [F.lit(v).cast(ptype) for v in touched]
+        old = read_table(spark, target, schema).where(F.col(partition_col).isin(*values))
         o = old.alias("o")
         n = staged.withColumn("_new", F.lit(True)).alias("n")
         cond = [F.col(f"o.{k}") == F.col(f"n.{k}") for k in keys]

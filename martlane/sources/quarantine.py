@@ -50,7 +50,7 @@ def _with_reference_flags(table: str, df: DataFrame, users: DataFrame | None, pr
     return df, orphan
 
 
-def _early_reason(table: str, df: DataFrame, users, products) -> DataFrame:
+def early_reason(table: str, df: DataFrame, users, products) -> DataFrame:
     """Add ``_early``: the first of null_key, bad_number and orphan that applies."""
     cols = df.columns
     key = schemas.KEYS[table]
@@ -63,14 +63,14 @@ def _early_reason(table: str, df: DataFrame, users, products) -> DataFrame:
     return df.select(*cols, reason.alias("_early"))
 
 
-def _finish(table: str, df: DataFrame) -> DataFrame:
+def finish(table: str, df: DataFrame) -> DataFrame:
     """Parse purchase totals on accepted rows."""
     if table == "shop_transactions":
         df = df.withColumn("total_amount", parse_amount("total_amount"))
     return df
 
 
-def _id_order(table: str) -> list[Column]:
+def id_order(table: str) -> list[Column]:
     if "landed_at" in schemas.RAW[table].fieldNames():
         return [F.col("landed_at").asc_nulls_last()]
     return [F.col(schemas.KEYS[table])]
@@ -87,23 +87,23 @@ def accepted_rows(table: str, df: DataFrame, users: DataFrame | None = None, pro
     if table in schemas.DIMENSIONS:
         # Repeated dimension rows are identical copies: keep one per id.
         out = df.where(F.col(key).isNotNull()).dropDuplicates([key])
-        return _finish(table, out.select(*cols))
-    valid = _early_reason(table, df, users, products).where(F.col("_early").isNull()).drop("_early")
-    first = Window.partitionBy(key).orderBy(*_id_order(table))
+        return finish(table, out.select(*cols))
+    valid = early_reason(table, df, users, products).where(F.col("_early").isNull()).drop("_early")
+    first = Window.partitionBy(key).orderBy(*id_order(table))
     out = valid.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") == 1).drop("_rank")
-    return _finish(table, out.select(*cols))
+    return finish(table, out.select(*cols))
 
 
 def flag_rows(table: str, df: DataFrame, users: DataFrame | None = None, products: DataFrame | None = None) -> DataFrame:
     """Every raw row with its ``reject_reason`` (NULL when accepted)."""
     key = schemas.KEYS[table]
     cols = df.columns
-    early = _early_reason(table, df, users, products)
+    early = early_reason(table, df, users, products)
     # Rows without an id cannot compete for one; keep them out of the id window
     # so that NULL ids never collect in a single partition.
     no_key = early.where(F.col(key).isNull()).withColumn("reject_reason", F.col("_early"))
     keyed = early.where(F.col(key).isNotNull())
-    first = Window.partitionBy(key).orderBy(F.col("_early").isNotNull(), *_id_order(table))
+    first = Window.partitionBy(key).orderBy(F.col("_early").isNotNull(), *id_order(table))
     keyed = keyed.withColumn("_rank", F.row_number().over(first)).withColumn(
         "reject_reason",
         F.coalesce(F.col("_early"), F.when(F.col("_rank") > 1, F.lit("duplicate_key"))),
@@ -146,7 +146,7 @@ def quarantine_report(raw: dict[str, DataFrame]) -> DataFrame:
 
 def split_rows(table: str, flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted rows in the warehouse schema, rejected rows with their reason)."""
-    accepted = _finish(table, flagged.where(F.col("reject_reason").isNull()).drop("reject_reason"))
+    accepted = finish(table, flagged.where(F.col("reject_reason").isNull()).drop("reject_reason"))
     rejected = flagged.where(F.col("reject_reason").isNotNull())
     return accepted, rejected
 
