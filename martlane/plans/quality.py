@@ -200,6 +200,20 @@ def mart_reconciliation(user_mart: DataFrame, overall_mart: DataFrame) -> DataFr
     )
 
 
+def mart_reconciliation_sql(user_mart_sql: str, overall_mart_sql: str) -> str:
+    """DuckDB statement of ``mart_reconciliation`` over two mart statements."""
+    return f"""
+WITH um AS ({user_mart_sql}),
+om AS ({overall_mart_sql}),
+u AS (SELECT date_id, sum(total_page_views) AS v, sum(total_revenue) AS r FROM um GROUP BY 1)
+SELECT om.date_id, CAST(coalesce(u.v, 0) AS BIGINT) AS user_views, om.total_page_views AS overall_views,
+       CAST(coalesce(u.r, 0) AS DECIMAL(22,2)) AS user_revenue, om.total_revenue AS overall_revenue,
+       CAST(om.total_page_views - coalesce(u.v, 0) AS BIGINT) AS views_gap,
+       CAST(om.total_revenue - coalesce(u.r, 0) AS DECIMAL(23,2)) AS revenue_gap
+FROM om LEFT JOIN u USING (date_id)
+"""
+
+
 def quality_rule_names() -> list[tuple[str, str]]:
     return [(t, r) for t in schemas.TABLES for r in RULES[t]]
 

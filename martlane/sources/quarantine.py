@@ -202,3 +202,34 @@ acc_clicks AS (
 sales AS (
   SELECT * FROM acc_transactions WHERE transaction_status = 'Completed'
 )"""
+
+
+def _verdict_sql(table: str) -> str:
+    key = schemas.KEYS[table]
+    early = [f"WHEN {key} IS NULL THEN 'null_key'"]
+    if table == "shop_transactions":
+        early.append(
+            "WHEN coalesce(trim(total_amount), '') <> '' AND NOT coalesce(regexp_full_match(trim(total_amount), "
+            "'[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') AND TRY_CAST(round(TRY_CAST(trim(total_amount) AS DECIMAL(38,18)), 2) "
+            "AS DECIMAL(12,2)) IS NOT NULL, false) THEN 'bad_number'"
+        )
+    if table in schemas.FACTS:
+        orphan = ["(user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM shop_users WHERE user_id IS NOT NULL))"]
+        if "product_id" in schemas.RAW[table].fieldNames():
+            orphan.append(
+                "(product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM shop_products WHERE product_id IS NOT NULL))"
+            )
+        early.append(f"WHEN {' OR '.join(orphan)} THEN 'orphan'")
+    has_landed = "landed_at" in schemas.RAW[table].fieldNames()
+    order = "early IS NOT NULL, landed_at" if has_landed else "early IS NOT NULL"
+    rid = f"CAST(strftime({key}, '%Y%m%d') AS BIGINT)" if table == "calendar_days" else f"CAST({key} AS BIGINT)"
+    landed = "landed_at" if has_landed else "CAST(NULL AS TIMESTAMP)"
+    return f"""SELECT '{table}' AS table_name, {rid} AS id, {landed} AS landed_at, reason IS NULL AS accepted, reason AS reject_reason
+FROM (
+  SELECT *, coalesce(early, CASE WHEN row_number() OVER (PARTITION BY {key} ORDER BY {order}) > 1 THEN 'duplicate_key' END) AS reason
+  FROM (SELECT *, CASE {' '.join(early)} END AS early FROM {table})
+)"""
+
+
+# DuckDB statement of the verdict on every raw row of the six tables.
+QUARANTINE_ROWS_SQL = "\nUNION ALL\n".join(_verdict_sql(t) for t in schemas.TABLES)
