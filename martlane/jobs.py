@@ -409,3 +409,21 @@ def purchase_propensity(spark, source_dir, cutoff="2024-12-17 00:00:00"):
     return behaviour.purchase_propensity(
         t.accepted("activity_logs"), t.accepted("shop_transactions"), t.accepted("clickstream"), cutoff
     )
+
+
+def source_row_counts(spark, source_dir):
+    """Raw rows per source table, repeats included."""
+    t = _t(spark, source_dir)
+    return quality.source_row_counts({n: t.raw(n) for n in schemas.TABLES})
+
+
+def foreign_key_check(spark, source_dir):
+    """Raw event rows referring to an unknown user or product."""
+    t = _t(spark, source_dir)
+    return quality.foreign_key_check({n: t.raw(n) for n in schemas.TABLES})
+
+
+def daily_bounce_sessions(spark, source_dir, start=START, end=END):
+    """Per day: sessions and single-request sessions."""
+    t = _t(spark, source_dir)
+    return marts.daily_bounce_sessions(t.accepted("activity_logs"), t.accepted("calendar_days"), start, end)

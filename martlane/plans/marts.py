@@ -148,6 +148,44 @@ def daily_product_performance(
     )
 
 
+def daily_sessions(activity_with_day: DataFrame) -> DataFrame:
+    """Per day: distinct non-NULL sessions and bounce sessions (exactly one request that day).
+
+    One pass: requests per (day, session), then per day. A session that crosses
+    midnight counts on both days and can bounce on either.
+    """
+    return (
+        activity_with_day.where(F.col("session_id").isNotNull())
+        .groupBy("day", "session_id")
+        .agg(F.count(F.lit(1)).alias("_hits"))
+        .groupBy("day")
+        .agg(F.count(F.lit(1)).alias("total_sessions"), F.count_if(F.col("_hits") == 1).alias("_bounces"))
+    )
+
+
+def daily_bounce_sessions(activity: DataFrame, calendar: DataFrame, start, end) -> DataFrame:
+    """Per calendar day in range: sessions and single-request (bounce) sessions."""
+    days = calendar_in_range(calendar, start, end)
+    act = in_range(activity, "timestamp", start, end).withColumn("day", F.to_date("timestamp"))
+    return days.join(daily_sessions(act), "day", "left").select(
+        "day",
+        F.coalesce("total_sessions", F.lit(0)).cast("long").alias("sessions"),
+        F.coalesce("_bounces", F.lit(0)).cast("long").alias("bounce_sessions"),
+    )
+
+
+DAILY_BOUNCE_SESSIONS_SQL = ACCEPTED_TABLES_SQL + """,
+h AS (
+  SELECT CAST("timestamp" AS DATE) AS day, session_id, count(*) AS hits
+  FROM acc_activity WHERE session_id IS NOT NULL GROUP BY 1, 2
+),
+g AS (SELECT day, count(*) AS sessions, count(*) FILTER (WHERE hits = 1) AS bounces FROM h GROUP BY 1)
+SELECT c.full_date AS day, CAST(coalesce(sessions, 0) AS BIGINT) AS sessions, CAST(coalesce(bounces, 0) AS BIGINT) AS bounce_sessions
+FROM acc_calendar c LEFT JOIN g ON g.day = c.full_date
+WHERE c.full_date BETWEEN DATE '{start}' AND DATE '{end}'
+"""
+
+
 def daily_overall_metrics(activity: DataFrame, transactions: DataFrame, calendar: DataFrame, start, end, now) -> DataFrame:
     days = calendar_in_range(calendar, start, end)
     act = in_range(activity, "timestamp", start, end).withColumn("day", F.to_date("timestamp"))
@@ -156,14 +194,7 @@ def daily_overall_metrics(activity: DataFrame, transactions: DataFrame, calendar
         F.count(F.lit(1)).alias("total_page_views"),
         F.sum(F.coalesce(F.col("response_time_ms"), F.lit(0)).cast("long")).alias("_ms"),
     )
-    # Sessions and bounces in one pass: rows per (day, session), then per day.
-    sessions = (
-        act.where(F.col("session_id").isNotNull())
-        .groupBy("day", "session_id")
-        .agg(F.count(F.lit(1)).alias("_hits"))
-        .groupBy("day")
-        .agg(F.count(F.lit(1)).alias("total_sessions"), F.count_if(F.col("_hits") == 1).alias("_bounces"))
-    )
+    sessions = daily_sessions(act)
     sales = (
         completed(in_range(transactions, "transaction_date", start, end))
         .groupBy(F.to_date("transaction_date").alias("day"))

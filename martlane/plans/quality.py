@@ -214,6 +214,63 @@ FROM om LEFT JOIN u USING (date_id)
 """
 
 
+def source_row_counts(raw: dict[str, DataFrame]) -> DataFrame:
+    """Raw rows per source table (repeats included), one labelled count per table."""
+    parts = [raw[t].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count") for t in schemas.TABLES]
+    return reduce(DataFrame.unionByName, parts)
+
+
+SOURCE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}" for t in schemas.TABLES
+)
+
+
+def foreign_key_check(raw: dict[str, DataFrame]) -> DataFrame:
+    """Raw event rows whose non-NULL user or product id is not in its dimension."""
+    users = raw["shop_users"].select("user_id").where(F.col("user_id").isNotNull()).distinct().withColumn("_ku", F.lit(True))
+    products = raw["shop_products"].select("product_id").where(F.col("product_id").isNotNull()).distinct().withColumn("_kp", F.lit(True))
+    parts = []
+    for table in schemas.FACTS:
+        df = raw[table].join(users, "user_id", "left")
+        if "product_id" in df.columns:
+            df = df.join(products, "product_id", "left")
+            pid, kp = F.col("product_id"), F.col("_kp")
+        else:
+            pid, kp = F.lit(None).cast("long"), F.lit(True)
+        missing_user = F.col("user_id").isNotNull() & F.col("_ku").isNull()
+        missing_product = pid.isNotNull() & kp.isNull()
+        parts.append(
+            df.select(
+                F.lit(table).alias("table_name"),
+                F.col(schemas.KEYS[table]).alias("id"),
+                "landed_at",
+                "user_id",
+                pid.alias("product_id"),
+                missing_user.alias("missing_user"),
+                missing_product.alias("missing_product"),
+            ).where(F.col("missing_user") | F.col("missing_product"))
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _fk_sql(table: str) -> str:
+    has_product = "product_id" in schemas.RAW[table].fieldNames()
+    pid = "product_id" if has_product else "CAST(NULL AS BIGINT)"
+    mu = "(user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM shop_users WHERE user_id IS NOT NULL))"
+    mp = (
+        "(product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM shop_products WHERE product_id IS NOT NULL))"
+        if has_product
+        else "false"
+    )
+    return (
+        f"SELECT '{table}' AS table_name, {schemas.KEYS[table]} AS id, landed_at, user_id, {pid} AS product_id, "
+        f"{mu} AS missing_user, {mp} AS missing_product FROM {table} WHERE {mu} OR {mp}"
+    )
+
+
+FOREIGN_KEY_CHECK_SQL = "\nUNION ALL\n".join(_fk_sql(t) for t in schemas.FACTS)
+
+
 def quality_rule_names() -> list[tuple[str, str]]:
     return [(t, r) for t in schemas.TABLES for r in RULES[t]]
 
