@@ -16,6 +16,7 @@ from martlane.functions.dates import date_literal, epoch_micros, week_start
 from martlane.functions.money import MONEY_SUM, to_money_sum
 from martlane.functions.urls import product_id_from_url
 from martlane.operators.ranking import count_strictly_ahead
+from martlane.operators.sequence import with_previous
 from martlane.plans.marts import calendar_in_range, completed, in_range
 from martlane.sources.quarantine import ACCEPTED_TABLES_SQL
 
@@ -548,15 +549,18 @@ FROM b, n
 
 
 def repeat_purchase_interval(transactions: DataFrame) -> DataFrame:
-    """Per repeat buyer: orders and the mean, smallest and largest gap in days between sales."""
-    sales = completed(transactions).where(F.col("user_id").isNotNull())
-    w = Window.partitionBy("user_id").orderBy("transaction_date")
-    micros = epoch_micros("transaction_date")
-    gaps = sales.select("user_id", micros.alias("_t")).withColumn(
-        "_gap", (F.col("_t") - F.lag("_t").over(w)).cast("double") / 86_400_000_000.0
-    )
+    """Per repeat buyer: orders and the mean, smallest and largest gap in days between sales.
+
+    Each sale looks up the previous sale of its buyer with the day-bucketed
+    previous-row operator, so a buyer with a huge share of purchases is still
+    spread over many tasks.
+    """
+    sales = completed(transactions).where(F.col("user_id").isNotNull()).select("user_id", "transaction_date", "transaction_id")
+    linked = with_previous(sales, ["user_id"], "transaction_date", "transaction_id", ["transaction_date"], bucket_seconds=86_400)
+    gap = (epoch_micros("transaction_date") - epoch_micros("prev_transaction_date")).cast("double") / 86_400_000_000.0
     return (
-        gaps.groupBy("user_id")
+        linked.withColumn("_gap", gap)
+        .groupBy("user_id")
         .agg(
             F.count(F.lit(1)).alias("orders"),
             F.avg("_gap").alias("avg_gap_days"),
@@ -567,6 +571,18 @@ def repeat_purchase_interval(transactions: DataFrame) -> DataFrame:
     )
 
 
+REPEAT_PURCHASE_INTERVAL_SQL = ACCEPTED_TABLES_SQL + """,
+g AS (
+  SELECT user_id,
+         CAST(epoch_us(transaction_date) - epoch_us(lag(transaction_date) OVER (PARTITION BY user_id ORDER BY transaction_date, transaction_id)) AS DOUBLE)
+           / 86400000000.0 AS gap
+  FROM sales WHERE user_id IS NOT NULL
+)
+SELECT user_id, CAST(count(*) AS BIGINT) AS orders, avg(gap) AS avg_gap_days, min(gap) AS min_gap_days, max(gap) AS max_gap_days
+FROM g GROUP BY 1 HAVING count(*) >= 2
+"""
+
+
 # --- revenue over time ---------------------------------------------------------
 
 
