@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlane import schemas
-from martlane.functions.dates import as_date, date_id, date_literal
+from martlane.functions.dates import as_date
 from martlane.operators.upsert import read_table, upsert
 from martlane.plans import analytics, behaviour, marts, pipelines, quality, traffic
 from martlane.runtime import scratch_dir
@@ -49,7 +49,8 @@ def _stored_mart(spark: SparkSession, source_dir: str, mart: str, start, end, no
     spec = schemas.MARTS[mart]
     t = Tables(spark, source_dir)
     target = mart_path(work_dir, mart)
-    upsert(compute_mart(t, mart, start, end, now), target, spec["keys"], spec["schema"])
+    # Mart keys are unique by construction (grouped by them).
+    upsert(compute_mart(t, mart, start, end, now), target, spec["keys"], spec["schema"], check_keys=False)
     lo, hi = as_date(start), as_date(end)
     ids = (lo.year * 10000 + lo.month * 100 + lo.day, hi.year * 10000 + hi.month * 100 + hi.day)
     return read_table(spark, target, spec["schema"]).where(F.col("date_id").between(*ids))

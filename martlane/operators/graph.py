@@ -44,16 +44,15 @@ def pagerank(
         .checkpoint()
     )
     base = (1.0 - damping) / n
+    # After the first round a node without in-edges always holds ``base``, so
+    # each round keeps only nodes with in-edges: one join and one aggregation.
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
     last_checked = ranks
     for i in range(1, max_iter + 1):
-        moved = (
-            ranks.join(trans, ranks["node"] == trans["src"])
+        ranks = (
+            trans.join(ranks, trans["src"] == ranks["node"], "left")
             .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
-        )
-        ranks = nodes.join(moved, "node", "left").select(
-            "node", (F.lit(damping) * F.coalesce("_in", F.lit(0.0)) + F.lit(base)).alias("rank")
+            .agg((F.lit(damping) * F.sum(F.coalesce(F.col("rank"), F.lit(base)) * F.col("p")) + F.lit(base)).alias("rank"))
         )
         if i % check_every == 0 or i == max_iter:
             ranks = ranks.checkpoint()
@@ -65,8 +64,9 @@ def pagerank(
             last_checked = ranks
             if delta is not None and delta < tol:
                 break
-    total = ranks.select(F.sum("rank")).scalar()
-    return ranks.select("node", (F.col("rank") / total).alias("rank"))
+    full = nodes.join(ranks, "node", "left").select("node", F.coalesce("rank", F.lit(base)).alias("rank"))
+    total = full.select(F.sum("rank")).scalar()
+    return full.select("node", (F.col("rank") / total).alias("rank"))
 
 
 def connected_components(edges: DataFrame, left: str, right: str, max_iter: int = 200) -> DataFrame:

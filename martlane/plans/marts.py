@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlane.functions.dates import as_date, date_id, date_literal, day_range_filter, ts_literal
-from martlane.functions.money import MONEY_SUM, safe_ratio, to_money_sum
+from martlane.functions.money import safe_ratio, to_money_sum
 from martlane.functions.urls import product_id_from_url
 from martlane.sources.quarantine import ACCEPTED_TABLES_SQL
 

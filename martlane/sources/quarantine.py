@@ -89,8 +89,17 @@ def accepted_rows(table: str, df: DataFrame, users: DataFrame | None = None, pro
         out = df.where(F.col(key).isNotNull()).dropDuplicates([key])
         return finish(table, out.select(*cols))
     valid = early_reason(table, df, users, products).where(F.col("_early").isNull()).drop("_early")
-    first = Window.partitionBy(key).orderBy(*id_order(table))
-    out = valid.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") == 1).drop("_rank")
+    # Earliest landed row per id: rows sharing an id and a landing time are
+    # copies, so keeping one of them is exact. A partition-only window needs
+    # no map-side sort (a row_number filter would add one), and the final
+    # de-duplication reuses the window's partitioning and order: one shuffle.
+    by_id = Window.partitionBy(key)
+    out = (
+        valid.withColumn("_first", F.min("landed_at").over(by_id))
+        .where(F.col("landed_at").eqNullSafe(F.col("_first")))
+        .dropDuplicates([key])
+        .drop("_first")
+    )
     return finish(table, out.select(*cols))
 
 
