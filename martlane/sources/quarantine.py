@@ -103,22 +103,24 @@ def accepted_rows(table: str, df: DataFrame, users: DataFrame | None = None, pro
     return finish(table, out.select(*cols))
 
 
+def id_partition(key: str, cols: list[str]) -> list[Column]:
+    """Window partition for competing ids. Rows without an id cannot compete;
+    they are spread by a hash of the whole row so NULL ids never collect in a
+    single partition."""
+    return [F.col(key), F.when(F.col(key).isNull(), F.xxhash64(*[F.col(c) for c in cols])).alias("_spread")]
+
+
 def flag_rows(table: str, df: DataFrame, users: DataFrame | None = None, products: DataFrame | None = None) -> DataFrame:
-    """Every raw row with its ``reject_reason`` (NULL when accepted)."""
+    """Every raw row with its ``reject_reason`` (NULL when accepted), in one pass."""
     key = schemas.KEYS[table]
     cols = df.columns
     early = early_reason(table, df, users, products)
-    # Rows without an id cannot compete for one; keep them out of the id window
-    # so that NULL ids never collect in a single partition.
-    no_key = early.where(F.col(key).isNull()).withColumn("reject_reason", F.col("_early"))
-    keyed = early.where(F.col(key).isNotNull())
-    first = Window.partitionBy(key).orderBy(F.col("_early").isNotNull(), *id_order(table))
-    keyed = keyed.withColumn("_rank", F.row_number().over(first)).withColumn(
+    first = Window.partitionBy(*id_partition(key, cols)).orderBy(F.col("_early").isNotNull(), *id_order(table))
+    flagged = early.withColumn("_rank", F.row_number().over(first)).withColumn(
         "reject_reason",
         F.coalesce(F.col("_early"), F.when(F.col("_rank") > 1, F.lit("duplicate_key"))),
     )
-    out = keyed.drop("_rank").unionByName(no_key)
-    return out.select(*cols, "reject_reason")
+    return flagged.select(*cols, "reject_reason")
 
 
 def report_rows(table: str, flagged: DataFrame, keep_row: bool = False) -> DataFrame:
