@@ -29,11 +29,17 @@ from martlane.functions.urls import product_id_from_url
 from martlane.sources.quarantine import ACCEPTED_TABLES_SQL
 
 
-def in_range(df: DataFrame, ts: str, start, end) -> DataFrame:
-    """Rows of ``df`` whose event time falls on a day in ``[start, end]``."""
+def in_range(df: DataFrame, ts: str, start, end, only_days=None) -> DataFrame:
+    """Rows of ``df`` whose event time falls on a day in ``[start, end]``
+    (and, when given, in the list ``only_days``)."""
     out = df.where(day_range_filter(ts, start, end))
     if "event_date" in df.columns:
         out = out.where(F.col("event_date").between(date_literal(start), date_literal(end)))
+    if only_days:
+        days = [date_literal(d) for d in only_days]
+        out = out.where(F.to_date(ts).isin(*days))
+        if "event_date" in df.columns:
+            out = out.where(F.col("event_date").isin(*days))
     return out
 
 
@@ -42,19 +48,37 @@ def completed(transactions: DataFrame) -> DataFrame:
     return transactions.where(F.col("transaction_status") == F.lit("Completed"))
 
 
-def calendar_in_range(calendar: DataFrame, start, end) -> DataFrame:
-    """Calendar days in ``[start, end]`` as ``(day, date_id)``; at most 1,096 rows."""
-    return F.broadcast(
-        calendar.where(F.col("full_date").between(date_literal(start), date_literal(end))).select(
-            F.col("full_date").alias("day"), date_id("full_date").alias("date_id")
-        )
-    )
-
+def calendar_in_range(calendar: DataFrame, start, end, only_days=None) -> DataFrame:
+    """Calendar days in ``[start, end]`` (and in ``only_days``) as ``(day, date_id)``.
 
-def daily_user_metrics(activity: DataFrame, transactions: DataFrame, calendar: DataFrame, start, end, now) -> DataFrame:
-    days = calendar_in_range(calendar, start, end)
+    The calendar holds one row per day of a few years (1,096 rows), so it is
+    broadcast.
+    """
+    days = calendar.where(F.col("full_date").between(date_literal(start), date_literal(end)))
+    if only_days:
+        days = days.where(F.col("full_date").isin(*[date_literal(d) for d in only_days]))
+    return F.broadcast(days.select(F.col("full_date").alias("day"), date_id("full_date").alias("date_id")))
+
+
+def _grid_days(calendar: DataFrame, start, end, only_days=None) -> F.Column:
+    """Days to expand each product over: the listed days, or the range clamped to
+    the calendar's span (so a far-off range never multiplies products by
+    days the calendar cannot hold)."""
+    if only_days:
+        return F.array(*[date_literal(d) for d in only_days])
+    first = calendar.select(F.min("full_date")).scalar()
+    last = calendar.select(F.max("full_date")).scalar()
+    lo = F.greatest(date_literal(start), first)
+    hi = F.least(date_literal(end), last)
+    return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<date>"))
+
+
+def daily_user_metrics(
+    activity: DataFrame, transactions: DataFrame, calendar: DataFrame, start, end, now, only_days=None
+) -> DataFrame:
+    days = calendar_in_range(calendar, start, end, only_days)
     act = (
-        in_range(activity, "timestamp", start, end)
+        in_range(activity, "timestamp", start, end, only_days)
         .where(F.col("user_id").isNotNull())
         .groupBy("user_id", F.to_date("timestamp").alias("day"))
         .agg(
@@ -64,7 +88,7 @@ def daily_user_metrics(activity: DataFrame, transactions: DataFrame, calendar: D
         )
     )
     sales = (
-        completed(in_range(transactions, "transaction_date", start, end))
+        completed(in_range(transactions, "transaction_date", start, end, only_days))
         .where(F.col("user_id").isNotNull())
         .groupBy("user_id", F.to_date("transaction_date").alias("day"))
         .agg(F.count(F.lit(1)).alias("_tx"), F.sum("total_amount").alias("_rev"))
@@ -89,28 +113,36 @@ def daily_user_metrics(activity: DataFrame, transactions: DataFrame, calendar: D
 
 
 def daily_product_performance(
-    products: DataFrame, activity: DataFrame, clicks: DataFrame, transactions: DataFrame, calendar: DataFrame, start, end, now
+    products: DataFrame,
+    activity: DataFrame,
+    clicks: DataFrame,
+    transactions: DataFrame,
+    calendar: DataFrame,
+    start,
+    end,
+    now,
+    only_days=None,
 ) -> DataFrame:
-    days = calendar_in_range(calendar, start, end)
+    days = calendar_in_range(calendar, start, end, only_days)
     zero = F.lit(0).cast("long")
     no_money = F.lit(None).cast("decimal(12,2)")
     # One pass over the three facts: tag each row, union, and aggregate once to
     # (product, day) instead of three separate shuffles.
     views = (
-        in_range(activity, "timestamp", start, end)
+        in_range(activity, "timestamp", start, end, only_days)
         .select(product_id_from_url("page_url").alias("product_id"), F.to_date("timestamp").alias("day"))
         .where(F.col("product_id").isNotNull())
         .select("product_id", "day", F.lit(1).cast("long").alias("v"), zero.alias("c"), zero.alias("s"),
                 no_money.alias("amount"), no_money.alias("unit_price"))
     )
     clicked = (
-        in_range(clicks, "click_timestamp", start, end)
+        in_range(clicks, "click_timestamp", start, end, only_days)
         .where(F.col("product_id").isNotNull())
         .select("product_id", F.to_date("click_timestamp").alias("day"), zero.alias("v"),
                 F.lit(1).cast("long").alias("c"), zero.alias("s"), no_money.alias("amount"), no_money.alias("unit_price"))
     )
     sold = (
-        completed(in_range(transactions, "transaction_date", start, end))
+        completed(in_range(transactions, "transaction_date", start, end, only_days))
         .where(F.col("product_id").isNotNull())
         .select("product_id", F.to_date("transaction_date").alias("day"), zero.alias("v"), zero.alias("c"),
                 F.lit(1).cast("long").alias("s"), F.col("total_amount").alias("amount"), "unit_price")
@@ -131,7 +163,7 @@ def daily_product_performance(
     # Dense product-by-day grid: each product row expands to the days of the
     # range (a generator, not a join), then keeps those in the calendar.
     grid = products.select(
-        "product_id", "price", F.explode(F.sequence(date_literal(start), date_literal(end))).alias("day")
+        "product_id", "price", F.explode(_grid_days(calendar, start, end, only_days)).alias("day")
     ).join(days, "day")
     return grid.join(facts, ["product_id", "day"], "left").select(
         "product_id",
@@ -186,9 +218,11 @@ WHERE c.full_date BETWEEN DATE '{start}' AND DATE '{end}'
 """
 
 
-def daily_overall_metrics(activity: DataFrame, transactions: DataFrame, calendar: DataFrame, start, end, now) -> DataFrame:
-    days = calendar_in_range(calendar, start, end)
-    act = in_range(activity, "timestamp", start, end).withColumn("day", F.to_date("timestamp"))
+def daily_overall_metrics(
+    activity: DataFrame, transactions: DataFrame, calendar: DataFrame, start, end, now, only_days=None
+) -> DataFrame:
+    days = calendar_in_range(calendar, start, end, only_days)
+    act = in_range(activity, "timestamp", start, end, only_days).withColumn("day", F.to_date("timestamp"))
     traffic = act.groupBy("day").agg(
         F.count_distinct("user_id").alias("total_users"),
         F.count(F.lit(1)).alias("total_page_views"),
@@ -196,7 +230,7 @@ def daily_overall_metrics(activity: DataFrame, transactions: DataFrame, calendar
     )
     sessions = daily_sessions(act)
     sales = (
-        completed(in_range(transactions, "transaction_date", start, end))
+        completed(in_range(transactions, "transaction_date", start, end, only_days))
         .groupBy(F.to_date("transaction_date").alias("day"))
         .agg(F.count(F.lit(1)).alias("_tx"), F.sum("total_amount").alias("_rev"))
     )
