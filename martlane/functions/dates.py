@@ -89,3 +89,24 @@ def hour_start(ts: str | Column) -> Column:
     """The wall-clock hour an event time falls in, as ``timestamp_ntz`` (no time-zone round trip)."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
+def calendar_attributes(day: str | Column) -> dict[str, Column]:
+    """Derived calendar columns of a date: year, quarter, month, English month
+    and day names, ISO weekday (Monday = 1), weekend flag, and no holidays."""
+    d = F.col(day) if isinstance(day, str) else day
+    return {
+        "year": F.year(d),
+        "quarter": F.quarter(d),
+        "month": F.month(d),
+        "month_name": F.date_format(d, "MMMM"),
+        "day_of_week": F.weekday(d) + 1,
+        "day_name": F.date_format(d, "EEEE"),
+        "is_weekend": F.weekday(d) >= 5,
+        "is_holiday": F.lit(False),
+    }
+
+
+def days_of_span(first: Column, last: Column) -> Column:
+    """Every date from ``first`` to ``last`` inclusive, as an array (empty when reversed)."""
+    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<date>"))

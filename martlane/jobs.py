@@ -428,3 +428,8 @@ def daily_bounce_sessions(spark, source_dir, start=START, end=END):
     """Per day: sessions and single-request sessions."""
     t = _t(spark, source_dir)
     return marts.daily_bounce_sessions(t.accepted("activity_logs"), t.accepted("calendar_days"), start, end)
+
+
+def calendar_conformity(spark, source_dir):
+    """Calendar rows whose attributes disagree with their date, and missing days."""
+    return quality.calendar_conformity(_t(spark, source_dir).raw("calendar_days"))

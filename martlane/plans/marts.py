@@ -23,7 +23,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlane.functions.dates import as_date, date_id, date_literal, day_range_filter, ts_literal
+from martlane.functions.dates import as_date, date_id, date_literal, day_range_filter, days_of_span, ts_literal
 from martlane.functions.money import safe_ratio, to_money_sum
 from martlane.functions.urls import product_id_from_url
 from martlane.sources.quarantine import ACCEPTED_TABLES_SQL
@@ -68,9 +68,7 @@ def _grid_days(calendar: DataFrame, start, end, only_days=None) -> F.Column:
         return F.array(*[date_literal(d) for d in only_days])
     first = calendar.select(F.min("full_date")).scalar()
     last = calendar.select(F.max("full_date")).scalar()
-    lo = F.greatest(date_literal(start), first)
-    hi = F.least(date_literal(end), last)
-    return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<date>"))
+    return days_of_span(F.greatest(date_literal(start), first), F.least(date_literal(end), last))
 
 
 def daily_user_metrics(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlane import schemas
-from martlane.functions.dates import epoch_micros
+from martlane.functions.dates import calendar_attributes, days_of_span, epoch_micros
 from martlane.functions.money import amount_is_bad, parse_amount, to_money_sum
 from martlane.sources.quarantine import ACCEPTED_TABLES_SQL
 
@@ -273,3 +273,44 @@ FOREIGN_KEY_CHECK_SQL = "\nUNION ALL\n".join(_fk_sql(t) for t in schemas.FACTS)
 
 def quality_rule_names() -> list[tuple[str, str]]:
     return [(t, r) for t in schemas.TABLES for r in RULES[t]]
+
+
+def calendar_conformity(calendar: DataFrame) -> DataFrame:
+    """Calendar problems: rows whose stored attributes disagree with their date
+    (one row per attribute), and days missing inside the calendar's span."""
+    derived = calendar_attributes("full_date")
+    checks = [
+        F.when(~F.col(name).eqNullSafe(expr), F.lit(name)) for name, expr in derived.items()
+    ]
+    mismatches = (
+        calendar.where(F.col("full_date").isNotNull())
+        .select("full_date", F.explode(F.array_compact(F.array(*checks))).alias("attribute"))
+        .select("full_date", F.concat(F.lit("wrong_"), F.col("attribute")).alias("issue"))
+    )
+    span = calendar.agg(F.min("full_date").alias("_first"), F.max("full_date").alias("_last"))
+    every_day = span.select(F.explode(days_of_span(F.col("_first"), F.col("_last"))).alias("full_date"))
+    missing = every_day.join(calendar.select("full_date"), "full_date", "left_anti").select(
+        "full_date", F.lit("missing_day").alias("issue")
+    )
+    return mismatches.unionByName(missing)
+
+
+CALENDAR_CONFORMITY_SQL = """
+WITH c AS (SELECT * FROM calendar_days WHERE full_date IS NOT NULL),
+m AS (
+  SELECT full_date, 'wrong_year' AS issue FROM c WHERE year IS DISTINCT FROM year(full_date)
+  UNION ALL SELECT full_date, 'wrong_quarter' FROM c WHERE quarter IS DISTINCT FROM quarter(full_date)
+  UNION ALL SELECT full_date, 'wrong_month' FROM c WHERE month IS DISTINCT FROM month(full_date)
+  UNION ALL SELECT full_date, 'wrong_month_name' FROM c WHERE month_name IS DISTINCT FROM strftime(full_date, '%B')
+  UNION ALL SELECT full_date, 'wrong_day_of_week' FROM c WHERE day_of_week IS DISTINCT FROM isodow(full_date)
+  UNION ALL SELECT full_date, 'wrong_day_name' FROM c WHERE day_name IS DISTINCT FROM strftime(full_date, '%A')
+  UNION ALL SELECT full_date, 'wrong_is_weekend' FROM c WHERE is_weekend IS DISTINCT FROM (isodow(full_date) >= 6)
+  UNION ALL SELECT full_date, 'wrong_is_holiday' FROM c WHERE is_holiday IS DISTINCT FROM false
+),
+g AS (
+  SELECT CAST(d AS DATE) AS full_date, 'missing_day' AS issue
+  FROM (SELECT unnest(generate_series(min(full_date), max(full_date), INTERVAL 1 DAY)) AS d FROM c)
+  WHERE CAST(d AS DATE) NOT IN (SELECT full_date FROM c)
+)
+SELECT * FROM m UNION ALL SELECT * FROM g
+"""
