@@ -1,8 +1,10 @@
 """Named jobs over a folder of raw tables.
 
-Each job takes ``(spark, source_dir, **parameters)``: it reads the raw tables
-of ``source_dir`` (one Parquet dataset per table), applies the load's
-acceptance rules, runs one piece of warehouse work and returns a DataFrame.
+Each job takes ``(spark, source_dir, **parameters)`` and returns a DataFrame.
+``source_dir`` is either a folder of raw tables (one Parquet dataset per
+table), validated on the fly with the load's acceptance rules, or a stored
+warehouse written by ``ingest_warehouse``, read as loaded with day filters
+pruning its ``event_date`` partitions.
 Jobs that store results (marts, exports) write under ``work_dir``, which
 defaults to a new folder under the cluster's ``spark.checkpoint.dir``.
 """
@@ -18,6 +20,7 @@ from martlane.operators.upsert import read_table, upsert
 from martlane.plans import analytics, behaviour, marts, pipelines, quality, traffic
 from martlane.runtime import scratch_dir
 from martlane.sources import quarantine
+from martlane.plans.warehouse import Warehouse
 from martlane.sources.raw import Tables
 
 START = "2024-11-01"
@@ -47,7 +50,7 @@ def compute_mart(t: Tables, mart: str, start, end, now) -> DataFrame:
 def _stored_mart(spark: SparkSession, source_dir: str, mart: str, start, end, now, work_dir) -> DataFrame:
     work_dir = work_dir or scratch_dir(spark, "marts")
     spec = schemas.MARTS[mart]
-    t = Tables(spark, source_dir)
+    t = _t(spark, source_dir)
     target = mart_path(work_dir, mart)
     # Mart keys are unique by construction (grouped by them).
     upsert(compute_mart(t, mart, start, end, now), target, spec["keys"], spec["schema"], check_keys=False)
@@ -73,7 +76,11 @@ def daily_overall_metrics(spark: SparkSession, source_dir: str, start=START, end
 
 # --- analytics over accepted rows ---------------------------------------------
 
-def _t(spark: SparkSession, source_dir: str) -> Tables:
+def _t(spark: SparkSession, source_dir: str):
+    """Accepted rows of ``source_dir``: a stored warehouse is read as loaded
+    (partition-pruned, no re-validation); raw tables are validated on the fly."""
+    if Warehouse.is_warehouse(spark, source_dir):
+        return Warehouse(spark, source_dir)
     return Tables(spark, source_dir)
 
 

@@ -54,6 +54,18 @@ class Warehouse:
             schema = T.StructType([*schema.fields, T.StructField("event_date", T.DateType(), True)])
         return self.spark.read.schema(schema).parquet(self.path(table)).select(*schema.fieldNames())
 
+    def raw(self, table: str) -> DataFrame:
+        raise ValueError(
+            f"a stored warehouse keeps accepted rows only; run raw-row reports on the source tables, not on {self.root}"
+        )
+
+    @staticmethod
+    def is_warehouse(spark: SparkSession, folder: str) -> bool:
+        """Whether ``folder`` holds a stored warehouse (it has the calendar dimension)."""
+        from martlane.runtime import path_exists
+
+        return path_exists(spark, f"{folder.rstrip('/')}/dimensions/calendar_days")
+
     def mart(self, name: str) -> DataFrame:
         return read_table(self.spark, self.path(name), schemas.MARTS[name]["schema"])
 
