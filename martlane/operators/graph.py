@@ -72,18 +72,25 @@ def pagerank(
 def connected_components(edges: DataFrame, left: str, right: str, max_iter: int = 200) -> DataFrame:
     """Components of a bipartite graph ``edges(left, right)``, labelled by their smallest ``left`` id.
 
-    Alternating min-label propagation: each ``right`` node takes the smallest
-    label of its ``left`` neighbours, then each ``left`` node the smallest of
-    its ``right`` neighbours, until no label changes. Returns ``(left, label)``.
+    Each round, every ``right`` node takes the smallest label of its ``left``
+    neighbours and every ``left`` node the smallest label of its ``right``
+    neighbours; then each ``left`` node jumps to its label's own label
+    (labels are ``left`` ids). The jump shortcuts long chains, so rounds grow
+    with the logarithm of the component's diameter rather than the diameter.
+    Stops when no label changes. Returns ``(left, label)``.
     """
     pairs = edges.select(left, right).distinct().checkpoint()
     labels = pairs.select(left).distinct().select(left, F.col(left).alias("label")).checkpoint()
     for _ in range(max_iter):
         right_labels = pairs.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
         proposed = pairs.join(right_labels, right).groupBy(left).agg(F.min("label").alias("_new"))
+        stepped = labels.join(proposed, left, "left").select(
+            left, F.least("label", F.coalesce("_new", F.col("label"))).alias("label")
+        )
+        hop = stepped.select(F.col(left).alias("_via"), F.col("label").alias("_hop"))
         new = (
-            labels.join(proposed, left, "left")
-            .select(left, F.least("label", F.coalesce("_new", F.col("label"))).alias("label"))
+            stepped.join(hop, stepped["label"] == hop["_via"], "left")
+            .select(left, F.least("label", F.coalesce("_hop", F.col("label"))).alias("label"))
             .checkpoint()
         )
         changed = new.join(labels.withColumnRenamed("label", "_old"), left).where(F.col("label") != F.col("_old")).count()
