@@ -1,4 +1,4 @@
-"""Named jobs over a folder of raw tables.
+"""Named jobs over raw tables or a stored warehouse.
 
 Each job takes ``(spark, source_dir, **parameters)`` and returns a DataFrame.
 ``source_dir`` is either a folder of raw tables (one Parquet dataset per
@@ -19,8 +19,8 @@ from martlane.functions.dates import as_date
 from martlane.operators.upsert import read_table, upsert
 from martlane.plans import analytics, behaviour, marts, pipelines, quality, traffic
 from martlane.runtime import scratch_dir
-from martlane.sources import quarantine
 from martlane.plans.warehouse import Warehouse
+from martlane.sources import quarantine
 from martlane.sources.raw import Tables
 
 START = "2024-11-01"
@@ -32,19 +32,9 @@ def mart_path(work_dir: str, mart: str) -> str:
     return f"{work_dir.rstrip('/')}/{schemas.MARTS[mart]['layer']}/{mart}"
 
 
-def compute_mart(t: Tables, mart: str, start, end, now) -> DataFrame:
+def compute_mart(t, mart: str, start, end, now) -> DataFrame:
     """One mart over accepted rows for the days ``[start, end]``."""
-    cal = t.accepted("calendar_days")
-    act = t.accepted("activity_logs")
-    tx = t.accepted("shop_transactions")
-    if mart == "daily_user_metrics":
-        return marts.daily_user_metrics(act, tx, cal, start, end, now)
-    if mart == "daily_product_performance":
-        clicks = t.accepted("clickstream")
-        return marts.daily_product_performance(t.accepted("shop_products"), act, clicks, tx, cal, start, end, now)
-    if mart == "daily_overall_metrics":
-        return marts.daily_overall_metrics(act, tx, cal, start, end, now)
-    raise KeyError(mart)
+    return pipelines.compute_marts(t, start, end, now)[mart]
 
 
 def _stored_mart(spark: SparkSession, source_dir: str, mart: str, start, end, now, work_dir) -> DataFrame:
