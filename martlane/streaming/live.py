@@ -19,7 +19,7 @@ from martlane.schemas import MONEY_SUM
 from martlane.operators.sequence import sessionize
 from martlane.operators.upsert import read_table, upsert
 from martlane.plans.marts import completed
-from martlane.runtime import path_exists
+from martlane.runtime import path_exists, remove_own_dir
 from martlane.streaming.landing import LandingSink, read_landing, run_available
 
 DAILY_REVENUE = T.StructType(
@@ -125,10 +125,11 @@ def stream_session_windows(
 ) -> DataFrame:
     """Sessions inferred live from each user's requests with an inactivity gap.
 
-    Rows are stored by user bucket; after each batch the sessions of the
-    buckets it touched are recomputed from their stored rows and replace
-    those buckets' sessions, so a late row that bridges two sessions merges
-    them exactly as a batch run would.
+    Rows are stored by user bucket. After each batch the users it touched are
+    re-sessionized from all their stored rows, and the touched bucket
+    partitions are rewritten with those sessions plus the unchanged sessions
+    of the other users, so a late row that bridges two sessions merges them
+    exactly as a batch run would.
     """
     result = f"{work_dir}/sessions"
     sink = LandingSink(
@@ -141,15 +142,20 @@ def stream_session_windows(
     )
 
     def on_stored(accepted: DataFrame, batch_id: int) -> None:
+        users_touched = accepted.where(F.col("user_id").isNotNull()).select("user_id").distinct()
         touched = _touched(accepted.where(F.col("user_id").isNotNull()), user_bucket(buckets))
         if not touched:
             return
+        # Only the users this batch touched are re-sessionized, from all of
+        # their stored rows; other users' sessions in the same buckets are
+        # carried over unchanged.
         rows = (
             sink.stored(spark)
             .where(F.col("user_bucket").isin(touched) & F.col("user_id").isNotNull())
+            .join(users_touched, "user_id", "left_semi")
             .select("user_id", "timestamp", "log_id", "user_bucket")
         )
-        sessions = (
+        fresh = (
             sessionize(rows, "user_id", "timestamp", "log_id", gap_minutes * 60)
             .groupBy("user_bucket", "user_id", "session_no")
             .agg(
@@ -159,12 +165,31 @@ def stream_session_windows(
             )
             .select(*SESSIONS.fieldNames())
         )
-        (
-            sessions.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("user_bucket")
-            .parquet(result)
-        )
+        merged = fresh
+        if path_exists(spark, result):
+            kept = (
+                spark.read.schema(SESSIONS)
+                .parquet(result)
+                .select(*SESSIONS.fieldNames())
+                .where(F.col("user_bucket").isin(touched))
+                .join(users_touched, "user_id", "left_anti")
+                .select(*SESSIONS.fieldNames())
+            )
+            merged = kept.unionByName(fresh)
+        staging = f"{result}_batch_{batch_id}"
+        try:
+            merged.write.mode("overwrite").partitionBy("user_bucket").parquet(staging)
+            (
+                spark.read.schema(SESSIONS)
+                .parquet(staging)
+                .select(*SESSIONS.fieldNames())
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("user_bucket")
+                .parquet(result)
+            )
+        finally:
+            remove_own_dir(spark, staging)
 
     sink.on_stored = on_stored
     run_available(read_landing(spark, landing_dir, "activity_logs", files_per_batch), sink, f"{work_dir}/_checkpoint")
