@@ -3,7 +3,8 @@
 Each job keeps a result table current as rows land: a ``LandingSink`` stores
 each id's earliest-landed row exactly once, then the keys the batch touched
 (days, hours, or user buckets) are recomputed from the stored rows and
-written back, replacing only those keys. Late rows therefore update the
+written back, replacing only those keys (grouped by them, so unique by
+construction). Late rows therefore update the
 windows or sessions they reach, and replays or restarts change nothing.
 """
 
@@ -70,7 +71,7 @@ def stream_daily_revenue(
             .groupBy(F.to_date("transaction_date").alias("day"))
             .agg(F.count(F.lit(1)).alias("orders"), to_money_sum(F.sum("total_amount")).alias("revenue"))
         )
-        upsert(daily, result, ["day"], DAILY_REVENUE, partition_col="day")
+        upsert(daily, result, ["day"], DAILY_REVENUE, partition_col="day", check_keys=False)
 
     sink.on_stored = on_stored
     run_available(read_landing(spark, landing_dir, "shop_transactions", files_per_batch), sink, f"{work_dir}/_checkpoint")
@@ -103,7 +104,7 @@ def stream_hourly_requests(spark: SparkSession, landing_dir: str, work_dir: str,
             )
             .withColumn("day", F.to_date("window_start"))
         )
-        upsert(hourly, result, ["window_start"], HOURLY_REQUESTS, partition_col="day")
+        upsert(hourly, result, ["window_start"], HOURLY_REQUESTS, partition_col="day", check_keys=False)
 
     sink.on_stored = on_stored
     run_available(read_landing(spark, landing_dir, "activity_logs", files_per_batch), sink, f"{work_dir}/_checkpoint")
