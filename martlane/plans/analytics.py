@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from martlane.functions.dates import date_literal, epoch_micros, week_start
 from martlane.functions.money import MONEY_SUM, to_money_sum
 from martlane.functions.urls import product_id_from_url
+from martlane.operators.pairs import pairs_within_groups
 from martlane.operators.ranking import count_strictly_ahead
 from martlane.operators.sequence import with_previous
 from martlane.plans.marts import calendar_in_range, completed, in_range
@@ -230,12 +231,14 @@ WHERE p.product_id NOT IN (SELECT product_id FROM sales WHERE product_id IS NOT
 """
 
 
-def product_copurchase_pairs(transactions: DataFrame, min_baskets: int = 2) -> DataFrame:
+def product_copurchase_pairs(transactions: DataFrame, min_baskets: int = 2, block_size: int = 1024) -> DataFrame:
     """Unordered product pairs bought by one user on one day in ``min_baskets`` baskets or more.
 
     A pair can only reach ``min_baskets`` if each of its products does, so
     products in fewer baskets are dropped before pairs are formed (exact
-    pruning). Pairs are formed inside a basket with ``product_a < product_b``.
+    pruning). Pairs are formed inside a basket with ``product_a < product_b``;
+    baskets over ``block_size`` products are split into blocks so one huge
+    basket spreads its pairs over many tasks.
     """
     baskets = (
         completed(transactions)
@@ -245,11 +248,8 @@ def product_copurchase_pairs(transactions: DataFrame, min_baskets: int = 2) -> D
     )
     frequent = baskets.groupBy("product_id").count().where(F.col("count") >= min_baskets).select("product_id")
     items = baskets.join(frequent, "product_id", "left_semi")
-    a = items.select("user_id", "day", F.col("product_id").alias("product_a"))
-    b = items.select("user_id", "day", F.col("product_id").alias("product_b"))
     return (
-        a.join(b, ["user_id", "day"])
-        .where(F.col("product_a") < F.col("product_b"))
+        pairs_within_groups(items, ["user_id", "day"], "product_id", "product_a", "product_b", block_size)
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("baskets"))
         .where(F.col("baskets") >= min_baskets)
