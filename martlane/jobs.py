@@ -85,6 +85,11 @@ def user_engagement(spark, source_dir):
     return traffic.user_engagement(_t(spark, source_dir).accepted("activity_logs"))
 
 
+def customer_lifetime_value_by_cohort(spark, source_dir):
+    """Revenue and running value per buyer of each first-purchase week, by weeks since."""
+    return analytics.customer_lifetime_value_by_cohort(_t(spark, source_dir).accepted("shop_transactions"))
+
+
 def cohort_retention(spark, source_dir):
     """Buyers by first-purchase week and weeks since, with the share of the cohort."""
     return analytics.cohort_retention(_t(spark, source_dir).accepted("shop_transactions"))

@@ -436,6 +436,65 @@ FROM g JOIN sz USING (cohort_week)
 """
 
 
+def customer_lifetime_value_by_cohort(transactions: DataFrame) -> DataFrame:
+    """Revenue of each first-purchase week's buyers by weeks since, and its running value per buyer.
+
+    Sales are first summed per (buyer, week), so a heavy buyer is one row per
+    week before the cohort join. The running total is a window per cohort,
+    whose rows are bounded by the number of weeks, not by the data.
+    """
+    weekly = (
+        completed(transactions)
+        .where(F.col("user_id").isNotNull())
+        .groupBy("user_id", week_start("transaction_date").alias("week"))
+        .agg(F.sum("total_amount").alias("_revenue"))
+    )
+    cohorts = weekly.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
+    sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("customers"))
+    cells = (
+        weekly.join(cohorts, "user_id")
+        .withColumn("weeks_since", (F.datediff("week", "cohort_week") / 7).cast("int"))
+        .groupBy("cohort_week", "weeks_since")
+        .agg(F.count(F.lit(1)).alias("active_buyers"), to_money_sum(F.sum("_revenue")).alias("revenue"))
+    )
+    running = Window.partitionBy("cohort_week").orderBy("weeks_since").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        cells.join(sizes, "cohort_week")
+        .withColumn("cumulative_revenue", F.sum("revenue").over(running).cast(MONEY_SUM))
+        .select(
+            "cohort_week",
+            "weeks_since",
+            "customers",
+            "active_buyers",
+            "revenue",
+            "cumulative_revenue",
+            (F.col("cumulative_revenue").cast("double") / F.col("customers")).alias("value_per_customer"),
+        )
+    )
+
+
+CUSTOMER_LIFETIME_VALUE_BY_COHORT_SQL = ACCEPTED_TABLES_SQL + """,
+w AS (
+  SELECT user_id, CAST(date_trunc('week', transaction_date) AS DATE) AS week, total_amount
+  FROM sales WHERE user_id IS NOT NULL
+),
+c AS (SELECT user_id, min(week) AS cohort_week FROM w GROUP BY 1),
+sz AS (SELECT cohort_week, count(*) AS customers FROM c GROUP BY 1),
+g AS (
+  SELECT c.cohort_week, CAST(date_diff('day', c.cohort_week, w.week) / 7 AS INTEGER) AS weeks_since,
+         count(DISTINCT w.user_id) AS active_buyers, CAST(coalesce(sum(w.total_amount), 0) AS DECIMAL(22,2)) AS revenue
+  FROM w JOIN c USING (user_id) GROUP BY 1, 2
+),
+r AS (
+  SELECT g.*, CAST(sum(g.revenue) OVER (PARTITION BY g.cohort_week ORDER BY g.weeks_since) AS DECIMAL(22,2)) AS cumulative_revenue
+  FROM g
+)
+SELECT r.cohort_week, r.weeks_since, CAST(sz.customers AS BIGINT) AS customers, CAST(r.active_buyers AS BIGINT) AS active_buyers,
+       r.revenue, r.cumulative_revenue, CAST(r.cumulative_revenue AS DOUBLE) / sz.customers AS value_per_customer
+FROM r JOIN sz USING (cohort_week)
+"""
+
+
 def customer_retention_rate(transactions: DataFrame) -> DataFrame:
     """Share of each week's buyers who buy again the next week; the latest week is left out."""
     active = _weekly_buyers(transactions)
