@@ -93,24 +93,28 @@ def text_chunks(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[in
         row = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of a run of texts, A-Z lower-cased, and where each text's words begin.
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words of a run of texts, and where each text's words begin.
 
     Words are maximal runs of bytes other than space, tab, line feed, vertical
     tab, form feed and carriage return; they never cross texts.
     """
     inside = ~_IS_SPACE[data]
-    starts = inside.copy()
+    starts, ends = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1]
-    ends = inside.copy()
     ends[:-1] &= ~inside[1:]
     edges = offsets[1:-1]
     edges = edges[(edges > 0) & (edges < len(data))]
     starts[edges] = inside[edges]
     ends[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    hashes = mix(span_hashes(prefix_sums(data, lowered=True), starts, ends))
-    return hashes, np.searchsorted(starts, offsets)
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of a run of texts, A-Z lower-cased, and where each text's words begin."""
+    starts, ends, first = word_spans(data, offsets)
+    return mix(span_hashes(prefix_sums(data, lowered=True), starts, ends)), first
 
 
 def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:

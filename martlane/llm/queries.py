@@ -6,9 +6,10 @@ returns one row per document, page or conversation (or per finding).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martlane.llm import decontamination, quality
+from martlane.llm import bpe, decontamination, html_text, language_id, quality
 from martlane.llm.storage import read_table, stored
 
 
@@ -26,3 +27,34 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.contained_items(
         read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
     )
+
+
+def held_out(parts: int) -> Column:
+    """True for the documents that no model learns from: one in ``parts``, by a hash of the id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == 0
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the text decoded from them."""
+    encoded = bpe.encode_documents(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return encoded.select(
+        "doc_id",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the languages of four fifths of them."""
+    docs = read_table(spark, folder, "documents")
+    model = language_id.fit(docs.where(~held_out(5)))
+    return language_id.identify(docs, model).select(
+        "doc_id", held_out(5).alias("held_out"), F.col("language").alias("lang_pred"), "score", "rejected"
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    texts = html_text.main_text(read_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
