@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+class NotConvergedError(RuntimeError):
+    """An iteration reached its limit of rounds before its result settled."""
+
+
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
@@ -32,7 +36,7 @@ def pagerank(
     aggregation; scores are normalised once at the end. Iterates until no
     score changes by more than ``tol`` (relative) over ``check_every`` rounds;
     the error left is then of the same order, since scores converge
-    geometrically.
+    geometrically. Raises ``NotConvergedError`` if that takes over ``max_iter`` rounds.
     """
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     nodes = nodes.checkpoint()
@@ -62,14 +66,16 @@ def pagerank(
                 .first()[0]
             )
             last_checked = ranks
-            if delta is not None and delta < tol:
+            if delta is None or delta < tol:
                 break
+    else:
+        raise NotConvergedError(f"scores still change by {delta:.2g} after {max_iter} rounds")
     full = nodes.join(ranks, "node", "left").select("node", F.coalesce("rank", F.lit(base)).alias("rank"))
     total = full.select(F.sum("rank")).scalar()
     return full.select("node", (F.col("rank") / total).alias("rank"))
 
 
-def connected_components(edges: DataFrame, left: str, right: str, max_iter: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Components of a bipartite graph ``edges(left, right)``, labelled by their smallest ``left`` id.
 
     Each round, every ``right`` node takes the smallest label of its ``left``
@@ -77,11 +83,12 @@ def connected_components(edges: DataFrame, left: str, right: str, max_iter: int
     neighbours; then each ``left`` node jumps to its label's own label
     (labels are ``left`` ids). The jump shortcuts long chains, so rounds grow
     with the logarithm of the component's diameter rather than the diameter.
-    Stops when no label changes. Returns ``(left, label)``.
+    Labels only ever fall, so the rounds end; they stop when no label changes.
+    Returns ``(left, label)``.
     """
     pairs = edges.select(left, right).distinct().checkpoint()
     labels = pairs.select(left).distinct().select(left, F.col(left).alias("label")).checkpoint()
-    for _ in range(max_iter):
+    while True:
         right_labels = pairs.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
         proposed = pairs.join(right_labels, right).groupBy(left).agg(F.min("label").alias("_new"))
         stepped = labels.join(proposed, left, "left").select(
@@ -96,5 +103,4 @@ def connected_components(edges: DataFrame, left: str, right: str, max_iter: int
         changed = new.join(labels.withColumnRenamed("label", "_old"), left).where(F.col("label") != F.col("_old")).count()
         labels = new
         if changed == 0:
-            break
-    return labels
+            return labels
