@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlane.llm import bpe, decontamination, html_text, language_id, quality
+from martlane.llm import bpe, decontamination, html_text, language_id, near_duplicates, quality
 from martlane.llm.storage import read_table, stored
 
 
@@ -58,3 +58,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     texts = html_text.main_text(read_table(spark, folder, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of every document by 4-word shingles, and whether it is the one that stands for its group."""
+    found = near_duplicates.components(read_table(spark, folder, "documents"), width=4)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
