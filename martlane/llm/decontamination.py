@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martlane.llm.storage import sent_if_small, stored
 from martlane.llm.words import with_windows, words
 
 WIDTH = 5
@@ -65,9 +66,7 @@ def contained_items(
     holds, and their ratio. Sharing fewer retained values than a containing
     document must share rules a pair out before the exact count is compared.
     """
-    table = item_shingles(items, width, min_containment)
-    if table.count() <= BROADCAST_ROWS:
-        table = F.broadcast(table)
+    table = sent_if_small(stored(item_shingles(items, width, min_containment), "items"), BROADCAST_ROWS)
     hits = _shingles(docs, "doc_id", "text", width).join(table, "shingle")
     found = hits.groupBy("doc_id", "item_id").agg(
         F.first("size").alias("item_shingles"),
@@ -85,4 +84,5 @@ def contained_items(
 def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that contain a benchmark item, columns unchanged."""
     found = contained_items(docs, items).select(F.col("doc_id").alias("_leaking")).distinct()
+    found = sent_if_small(stored(found, "leaks"), BROADCAST_ROWS)
     return docs.join(found, docs["doc_id"] == found["_leaking"], "left_anti")

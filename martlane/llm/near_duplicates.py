@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlane.llm.hashing import shingle_hashes, text_chunks, word_hashes
-from martlane.llm.storage import stored
+from martlane.llm.storage import sent_if_small, stored
 from martlane.operators.graph import connected_components
 
 WIDTH = 5
@@ -206,9 +206,7 @@ def components(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> D
         .sortWithinPartitions("value")
         .mapInArrow(_estimated_groups, "doc_id long, near long")
     )
-    groups = connected_components(near, "doc_id", "near")
-    if groups.count() <= BROADCAST_ROWS:
-        groups = F.broadcast(groups)
+    groups = sent_if_small(connected_components(near, "doc_id", "near"), BROADCAST_ROWS)
     confirmed = (
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
         .join(groups, "doc_id")
@@ -229,6 +227,10 @@ def components(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> D
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates, columns unchanged."""
+    """``docs`` with one document of each group of near-duplicates, columns unchanged.
+
+    Rows that share a doc_id stay or go together.
+    """
     dropped = components(docs).where("doc_id != component_id").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti").dropDuplicates(["doc_id"])
+    dropped = sent_if_small(stored(dropped, "near-duplicates"), BROADCAST_ROWS)
+    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlane.llm import bpe, decontamination, html_text, language_id, near_duplicates, quality
+from martlane.llm import bpe, decontamination, html_text, language_id, near_duplicates, quality, repeated_passages
 from martlane.llm.storage import read_table, stored
 
 
@@ -64,3 +64,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group of every document by 4-word shingles, and whether it is the one that stands for its group."""
     found = near_duplicates.components(read_table(spark, folder, "documents"), width=4)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats elsewhere, with a digest of what remains without it."""
+    cut = repeated_passages.remove_repeated(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlane.runtime import scratch_dir
 
@@ -19,3 +20,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def sent_if_small(table: DataFrame, rows: int) -> DataFrame:
+    """``table`` marked for sending to every executor if it has at most ``rows`` rows, else as it is.
+
+    Counting reads the table, so it should be a stored or otherwise cheap one.
+    """
+    return F.broadcast(table) if table.count() <= rows else table
