@@ -20,6 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martlane.llm.storage import sent_if_small, stored
 from martlane.llm.words import BLANK, with_windows, words
 
 SYMBOLS = r"[#*$%&|<>]"
@@ -28,6 +29,8 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 MIN_GROUP = 100
 SPREADS = 3.0
+# Ids of rejected documents up to this many rows (about 16 MB) are sent to every executor.
+BROADCAST_ROWS = 1_000_000
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -116,8 +119,21 @@ def judge(measured: DataFrame, limits: DataFrame, lang: str = "lang", source: st
     return joined.withColumn("kept", ~F.col("base_failed") & within).drop(*limits.columns)
 
 
+def judged_documents(docs: DataFrame) -> DataFrame:
+    """Measures and verdict of each row of ``docs``, without its text.
+
+    The measures are stored because the cutoffs and the verdicts both read them.
+    """
+    measured = stored(measure(docs).drop("text"), "quality")
+    return judge(measured, cutoffs(measured))
+
+
 def filter_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass the quality rules, columns unchanged."""
-    named = docs.select(F.struct(*docs.columns).alias("doc"), F.col("text"), F.col("lang"), F.col("source"))
-    measured = measure(named)
-    return judge(measured, cutoffs(measured)).where("kept").select("doc.*")
+    """The documents that pass the quality rules, columns unchanged.
+
+    Rows that share a doc_id go together if one of them fails; rows without one stay.
+    """
+    judged = judged_documents(docs.select("doc_id", "text", "lang", "source"))
+    failed = stored(judged.where(~F.col("kept")).select(F.col("doc_id").alias("_failed")), "rejected")
+    failed = sent_if_small(failed, BROADCAST_ROWS)
+    return docs.join(failed, docs["doc_id"] == failed["_failed"], "left_anti")

@@ -10,15 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlane.llm import bpe, decontamination, html_text, language_id, near_duplicates, quality, repeated_passages
-from martlane.llm.storage import read_table, stored
+from martlane.llm.storage import read_table
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdict of every document."""
-    docs = read_table(spark, folder, "documents")
-    # The measures are stored because the cutoffs and the verdicts both read them.
-    measured = stored(quality.measure(docs).drop("text"), "quality")
-    judged = quality.judge(measured, quality.cutoffs(measured))
+    judged = quality.judged_documents(read_table(spark, folder, "documents"))
     return judged.select("doc_id", *quality.MEASURES, "base_failed", "kept")
 
 
