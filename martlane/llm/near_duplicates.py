@@ -155,7 +155,7 @@ def _confirm(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], I
                     part["docs"], part["size"] = others, size[others]
                 own = codes[first[i] : first[i + 1]]
                 marked[own] = True
-                common = np.add.reduceat(marked[part["codes"]], np.cumsum(part["size"]) - part["size"], dtype=np.int64)
+                common = np.add.reduceat(marked[part["codes"]].astype(np.int64), np.cumsum(part["size"]) - part["size"])
                 marked[own] = False
                 return 100 * common >= percent * (len(own) + part["size"] - common)
 

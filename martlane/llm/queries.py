@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlane.llm import bpe, decontamination, html_text, language_id, near_duplicates, quality, repeated_passages
+from martlane.llm import bpe, decontamination, html_text, language_id, language_model, near_duplicates, quality, repeated_passages, toxicity
 from martlane.llm.storage import read_table
 
 
@@ -67,3 +67,30 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats elsewhere, with a digest of what remains without it."""
     cut = repeated_passages.remove_repeated(read_table(spark, folder, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of four fifths of the labelled ones."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
+    weights = toxicity.fit(docs, labels.where(~held_out(5)))
+    scored = toxicity.score(docs, weights)
+    return scored.select(
+        "doc_id", held_out(5).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document by a model learned from nine tenths of them, beside a unigram baseline."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = language_model.train(docs.where(~held_out(10)))
+    scored = language_model.score(docs, model)
+    return scored.select(
+        "doc_id",
+        held_out(10).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
