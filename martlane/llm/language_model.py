@@ -50,7 +50,7 @@ def totals(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     order = np.argsort(keys)
     keys, values = keys[order], values[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return keys[first], np.add.reduceat(values, first)
+    return keys[first], np.add.reduceat(values, first).astype(values.dtype)
 
 
 def discounts(seen: np.ndarray) -> np.ndarray:
