@@ -25,8 +25,8 @@ from pyspark.sql import types as T
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-# A worker remembers the ids of this many pieces (about 50 MB) before it starts afresh.
-REMEMBERED_PIECES = 300_000
+# A worker remembers the ids of this many pieces (about 40 MB) before it starts afresh.
+REMEMBERED_PIECES = 200_000
 
 _MASK = (1 << 64) - 1
 _SPREAD = 0x9E3779B97F4A7C15

@@ -73,7 +73,7 @@ def rolling_hashes(sums: np.ndarray, width: int) -> np.ndarray:
     return (sums[width:] - sums[:n]) * inverses[:n]
 
 
-def text_chunks(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_chunks(column: pa.Array, max_bytes: int = 1 << 18) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a string column into runs of whole texts of about ``max_bytes``.
 
     Yields (first row, last row + 1, bytes, offsets of the texts in the bytes).

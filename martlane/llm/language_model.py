@@ -39,7 +39,7 @@ _HALF = np.uint64(32)
 
 def tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Token hashes of runs of texts, each text closed by END, and where the texts begin."""
-    for first, last, data, offsets in text_chunks(texts, 1 << 21):
+    for first, last, data, offsets in text_chunks(texts, 1 << 19):
         words, at = word_hashes(data, offsets)
         words[words == END] = 1
         yield np.insert(words, at[1:], END), at + np.arange(last - first + 1)
@@ -170,7 +170,7 @@ def train(docs: DataFrame, folder: str | None = None) -> Model:
 
 def _train_pairs(texts: DataFrame, model: Model) -> None:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Packed pairs and their counts by shard, a few million tokens at a time."""
+        """Packed pairs and their counts by shard, about two million tokens at a time."""
 
         def packed() -> pa.RecordBatch:
             pairs, n = totals(np.concatenate(held), np.ones(sum(map(len, held)), np.uint32))
@@ -190,7 +190,7 @@ def _train_pairs(texts: DataFrame, model: Model) -> None:
                 numbers = model.numbers(distinct)[place]
                 before = np.append(model.numbers(np.array([END])), numbers[:-1])
                 held.append(before << _HALF | numbers)
-                if sum(map(len, held)) > 4_000_000:
+                if sum(map(len, held)) > 2_000_000:
                     yield packed()
                     held = []
         if held:

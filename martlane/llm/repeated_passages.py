@@ -81,7 +81,7 @@ def chosen_blocks(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.nd
 
 def _block_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for _, _, data, offsets in text_chunks(batch.column(0), 1 << 21):
+        for _, _, data, offsets in text_chunks(batch.column(0), 1 << 19):
             for _, _, blocks in chosen_blocks(data, offsets):
                 found, n = np.unique(blocks, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
@@ -161,7 +161,7 @@ def _sort_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         held.append(batch)
         size += batch.nbytes
-        if size > 1 << 23:  # sort what is complete; the last block may go on
+        if size > 1 << 22:  # sort what is complete; the last block may go on
             table = pa.Table.from_batches(held)
             blocks = table.column("block").to_numpy()
             cut = int(np.searchsorted(blocks, blocks[-1]))
@@ -181,7 +181,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, _, data, offsets in text_chunks(batch.column(1), 1 << 21):
+            for row, _, data, offsets in text_chunks(batch.column(1), 1 << 19):
                 for starts, counts, blocks in chosen_blocks(data, offsets):
                     kept = _in_map(bitmap.value, blocks)
                     starts, counts, blocks = starts[kept], counts[kept], blocks[kept]
