@@ -35,7 +35,10 @@ STARTS = (3, 4, 5, 6, 7, 8)
 ENDS = (3, 5)
 # The network learns from about this many texts of each label at most.
 SAMPLE_PER_LABEL = 1500
+# Passes over the training texts: at least so many, and more of a small sample until it has had enough updates.
 PASSES = 14
+UPDATES = 500
+TEXTS_PER_UPDATE = 32
 # How much more a toxic text weighs in training; most labelled texts are clean.
 TOXIC_WEIGHT = 3.0
 BATCH = 4096
@@ -190,24 +193,25 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 5) -> Weights:
     mean = {k: np.zeros_like(v) for k, v in weights.items()}
     square = {k: np.zeros_like(v) for k, v in weights.items()}
     step = 0
-    for turn in range(PASSES):
+    passes = max(PASSES, UPDATES * TEXTS_PER_UPDATE // max(1, len(texts)))
+    for turn in range(passes):
         for r in rng.permutation(len(runs)):
             features, numbers, opening, own = runs[r]
             odds = score_windows(weights, features, numbers)
-            if turn < 2:  # the untrained network knows no worst window: take any
+            if turn < passes // 7:  # the untrained network knows no worst window: take any
                 odds = rng.random(len(odds))
             ranked = np.lexsort((odds, np.repeat(np.arange(len(own)), np.diff(opening))))
             worst = ranked[opening[1:] - 1]
             order = rng.permutation(len(own))
-            for a in range(0, len(order), 64):
-                chosen = order[a : a + 64]
+            for a in range(0, len(order), TEXTS_PER_UPDATE):
+                chosen = order[a : a + TEXTS_PER_UPDATE]
                 windows = numbers[worst[chosen]]
                 used, local = np.unique(np.append(0, windows), return_inverse=True)
                 grads = gradients(
                     weights, features[used[1:] - 1], local[1:].reshape(windows.shape), own[chosen].astype(np.float32)
                 )
                 step += 1
-                rate = 0.01 * min(1.0, 3 * (1 - turn / PASSES))
+                rate = 0.01 * min(1.0, 3 * (1 - turn / passes))
                 for k, g in grads.items():
                     mean[k] += 0.1 * (g - mean[k])
                     square[k] += 0.01 * (g * g - square[k])
