@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PRODUCT_PAGE = r"^/product/([0-9]+)$"
+PRODUCT_PAGE = r"^/product/([0-9]+)\z"
 
 
 def product_id_from_url(url: str | Column) -> Column:

@@ -11,6 +11,8 @@ defaults to a new folder under the cluster's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -296,7 +298,7 @@ def top_users_by_transactions(spark, source_dir, k=10):
 def entity_totals(spark, source_dir):
     """Distinct users and distinct products in one row."""
     t = _t(spark, source_dir)
-    return analytics.entity_totals(t.raw("shop_users"), t.raw("shop_products"))
+    return analytics.entity_totals(t.accepted("shop_users"), t.accepted("shop_products"))
 
 
 def users_by_country(spark, source_dir):
@@ -355,9 +357,12 @@ def mart_reconciliation(spark, source_dir, start=START, end=END, now=NOW):
     )
 
 
-def quarantine_rows(spark, source_dir):
-    """The verdict on every raw row: accepted, or rejected with its reason."""
+def quarantine_rows(spark, source_dir, work_dir=None):
+    """Store accepted and rejected rows apart; return the verdict on every raw row, with its reason if rejected."""
     t = _t(spark, source_dir)
+    wh = Warehouse(spark, work_dir or scratch_dir(spark, "warehouse"))
+    for table in schemas.DIMENSIONS + schemas.FACTS:
+        pipelines.store_table(wh, table, t.raw(table))
     return quarantine.quarantine_report({n: t.raw(n) for n in schemas.TABLES})
 
 
@@ -370,6 +375,13 @@ def refresh_marts(spark, source_dir, start=START, end=END, now=NOW, work_dir=Non
     return pipelines.refresh_marts(_t(spark, source_dir), work_dir, start, end, now)
 
 
+def refresh_yesterday(spark, source_dir, now=None, work_dir=None):
+    """The scheduled daily refresh: recompute the marts for the day before ``now`` (by default, the current time)."""
+    now = dt.datetime.fromisoformat(str(now)) if now else dt.datetime.now(dt.UTC).replace(tzinfo=None, microsecond=0)
+    day = (now - dt.timedelta(days=1)).date().isoformat()
+    return refresh_marts(spark, source_dir, start=day, end=day, now=str(now), work_dir=work_dir)
+
+
 def export_marts_csv(spark, source_dir, start=START, end=END, now=NOW, out_dir=None):
     """Publish the three marts for a range as header CSV folders; report rows written."""
     out_dir = out_dir or scratch_dir(spark, "export")

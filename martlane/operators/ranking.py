@@ -2,10 +2,9 @@
 
 ``count_strictly_ahead`` gives, for every row, how many rows sort strictly
 before it on a measure, without moving all rows into one partition the way
-an unpartitioned window would. Rows are range-partitioned by the measure
-(equal values always land in the same partition), each partition ranks its
-own rows, and per-partition row counts, one small row per partition, give the
-offsets that make the local ranks global.
+an unpartitioned window would. Cut points, computed once, divide the measure's
+range into buckets (equal values always share one); rows are ranked within
+their bucket, and the sizes of the buckets ahead make the local ranks global.
 """
 
 from __future__ import annotations
@@ -20,18 +19,22 @@ def count_strictly_ahead(df: DataFrame, measure: str, descending: bool, out: str
     With ``descending`` the rows ahead are those with a larger value, else
     those with a smaller one; NULL measures are not expected.
     """
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    key = F.col(measure).desc() if descending else F.col(measure).asc()
-    ranged = df.repartitionByRange(n_parts, key).withColumn("_part", F.spark_partition_id())
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per range partition: a bounded frame, ordered without partitioning.
-    offsets = counts.select(
-        "_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset")
-    )
-    local = Window.partitionBy("_part").orderBy(key)
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    value = F.col(measure).cast("double")
+    shares = [i / n_parts for i in range(1, n_parts)]
+    # The cut points are literals from here on: they only need to be the same for every row, not exact quantiles.
+    cuts = sorted(set(df.select(value.alias("v")).approxQuantile("v", shares, 0.5 / n_parts))) if shares else []
+    bucket = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda c: c < value)) if cuts else F.lit(0)
+    bucketed = df.withColumn("_part", bucket)
+    counts = bucketed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+
+    def ordered(c: str):
+        return F.col(c).desc() if descending else F.col(c).asc()
+
+    # One row per bucket: a bounded frame, ordered without partitioning.
+    offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy(ordered("_part"))) - F.col("_n")).alias("_offset"))
     return (
-        ranged.withColumn("_local", F.rank().over(local) - 1)
+        bucketed.withColumn("_local", F.rank().over(Window.partitionBy("_part").orderBy(ordered(measure))) - 1)
         .join(F.broadcast(offsets), "_part")
         .withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
         .drop("_part", "_local", "_offset")

@@ -91,8 +91,8 @@ def upsert(
     merged_path = f"{target.rstrip('/')}_merge_{tag}"
     writer_opts = {"partitionOverwriteMode": "dynamic"}
     try:
-        # One task per day key: each touched partition becomes one file, not one per task.
-        updates.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staged_path)
+        # Rebalancing splits a large day over several tasks and keeps small days in one file each.
+        updates.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staged_path)
         touched = _partition_values(spark, staged_path, partition_col)
         if not touched:
             return 0
@@ -112,7 +112,7 @@ def upsert(
             *[F.when(F.col("n._new"), F.col(f"n.{k}")).otherwise(F.col(f"o.{k}")).alias(k) for k in keys],
             *[F.when(F.col("n._new"), F.col(f"n.{m}")).otherwise(F.col(f"o.{m}")).alias(m) for m in measures],
         )
-        merged.select(*cols).repartition(partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(merged_path)
+        merged.select(*cols).hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(merged_path)
         (
             spark.read.schema(schema)
             .parquet(merged_path)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martlane.functions.dates import hour_start
+from martlane.functions.dates import hour_start, ts_literal
 from martlane.functions.money import to_money_sum
 from martlane.schemas import MONEY_SUM
 from martlane.operators.sequence import sessionize
@@ -94,7 +94,7 @@ def stream_hourly_requests(spark: SparkSession, landing_dir: str, work_dir: str,
         stored = sink.stored(spark).where(F.col("event_date").isin(days))
         hourly = (
             stored.withColumn("window_start", hour_start("timestamp"))
-            .where(F.col("window_start").isin(hours))
+            .where(F.col("window_start").isin(*[ts_literal(h) for h in hours]))
             .groupBy("window_start")
             .agg(
                 F.count(F.lit(1)).alias("requests"),
