@@ -118,6 +118,20 @@ def test_repeated_passages_match_brute_force(spark):
     assert cleaned.columns == documents(spark, texts).columns and cleaned.where("length(text) != n_chars").count() == 0
 
 
+def test_frequent_blocks_give_the_same_passages(spark):
+    notice = prose(7, 90)
+    texts = [*(f"{prose(100 + i, 30 + i)} {notice} {prose(200 + i, 20)}" for i in range(30)), notice, notice * 2, "", None]
+    docs = documents(spark, texts)
+
+    def covered(common):
+        ranges = repeated_passages.repeated_passages(docs, common).collect()
+        return {(r.doc_id, at) for r in ranges for at in range(r.start, r.stop)}
+
+    expected = covered(10_000)
+    assert {i for i, _ in expected} == set(range(32))
+    assert covered(1) == covered(20) == expected
+
+
 def test_encoding_equals_the_reference_tokeniser():
     entries = bpe.read_ranks(bpe.ranks_path())
     encoder = bpe.Encoder(entries)
