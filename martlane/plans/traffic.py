@@ -493,8 +493,9 @@ def abandoned_carts(activity: DataFrame, transactions: DataFrame) -> DataFrame:
             F.lit(1).alias("_kind"),
         )
     )
-    w = Window.partitionBy("user_id").orderBy("_t", "_kind").rowsBetween(0, Window.unboundedFollowing)
-    nxt = F.first(F.when(F.col("_kind") == 1, F.col("_t")), ignorenulls=True).over(w)
+    # Latest first, so that the frame only grows: Spark then visits each row once.
+    w = Window.partitionBy("user_id").orderBy(F.desc("_t"), F.desc("_kind")).rowsBetween(Window.unboundedPreceding, 0)
+    nxt = F.last(F.when(F.col("_kind") == 1, F.col("_t")), ignorenulls=True).over(w)
     limit = F.col("session_end") + F.expr("INTERVAL 24 HOURS")
     return (
         s_rows.unionByName(p_rows)

@@ -3,7 +3,7 @@
 Layout under one root folder (shared storage on a cluster)::
 
     dimensions/{calendar_days,shop_products,shop_users}     replaced whole
-    raw_data/{activity_logs,shop_transactions,clickstream}  partitioned by event_date
+    raw_data/{activity_logs,shop_transactions,clickstream}  partitioned by event_date and the batch that wrote them
     quarantine/rejected_rows/table_name=<table>            rejected rows with reason
     processed_data/daily_user_metrics                       partitioned by date_id
     aggregated_data/{daily_product_performance,daily_overall_metrics}
@@ -69,9 +69,6 @@ class Warehouse:
     def mart(self, name: str) -> DataFrame:
         return read_table(self.spark, self.path(name), schemas.MARTS[name]["schema"])
 
-    def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(self.quarantine_path)
-
 
 def with_event_date(table: str, df: DataFrame) -> DataFrame:
     """Add the ``event_date`` partition column of a fact table."""

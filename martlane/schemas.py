@@ -11,6 +11,10 @@ from pyspark.sql import types as T
 
 DIMENSIONS = ("calendar_days", "shop_products", "shop_users")
 FACTS = ("activity_logs", "shop_transactions", "clickstream")
+
+# Stored facts and rejected rows carry the batch that wrote them: a stream's batch number, or LOAD_BATCH for a full load.
+BATCH = "_batch_id"
+LOAD_BATCH = -1
 TABLES = DIMENSIONS + FACTS
 
 # First column of each table: its id.
