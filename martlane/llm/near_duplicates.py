@@ -15,6 +15,9 @@ documents that consist of common values. No list is capped.
 Links within a list or a candidate group are followed by expanding one member
 at a time against those not reached yet, so a group of n similar documents
 takes about n comparisons per expanded member and never lists all its pairs.
+Lists and groups too large for one task are dealt out in parts. Some members go
+to every part, which joins up what is similar; the members that are still apart
+from the rest of their group then visit all of its parts.
 
 NULL, empty and blank texts have no shingles: they form no links and are kept.
 Repeated rows are copies of one another. Other columns are ignored.
@@ -27,7 +30,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlane.llm.hashing import shingle_hashes, text_chunks, word_hashes
@@ -43,6 +46,11 @@ LEAST_OVERLAP = 0.4
 LEAST_ESTIMATE = 0.5
 # Ids of candidate documents up to this many rows (about 16 MB) are sent to every executor.
 BROADCAST_ROWS = 1_000_000
+# A list or group with more members or more hashes than this is dealt out in parts.
+PART_MEMBERS = 2_000
+PART_HASHES = 1_000_000
+# About so many members of a divided group go to every part from the start.
+SHARED_MEMBERS = 16
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -89,6 +97,12 @@ def follow_links(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.
     return labels
 
 
+def linked_rows(ids: np.ndarray, labels: np.ndarray) -> pa.RecordBatch:
+    """Each document that has a link, with the first document of its component."""
+    grouped = np.bincount(labels, minlength=len(ids))[labels] > 1
+    return pa.RecordBatch.from_arrays([pa.array(ids[grouped]), pa.array(ids[labels[grouped]])], names=["doc_id", "near"])
+
+
 def _by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
     """Runs of rows with equal first column, from batches sorted by it."""
     pending: list[pa.RecordBatch] = []
@@ -106,7 +120,7 @@ def _by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table
 
 
 def _estimated_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each inverted list (value, doc_id, sketch): every listed document with its group's first document."""
+    """For each part of an inverted list (part, doc_id, sketch): every linked document with its group's first document."""
     for _, rows in _by_group(batches):
         ids = rows.column("doc_id").to_numpy()
         if len(ids) < 2:
@@ -128,14 +142,11 @@ def _estimated_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             union = np.minimum(SKETCH, len(own) + size[others] - seen[:, -1])
             return retained.sum(axis=1) >= LEAST_ESTIMATE * union
 
-        labels = follow_links(len(ids), similar)
-        grouped = np.bincount(labels, minlength=len(ids))[labels] > 1
-        if grouped.any():
-            yield pa.RecordBatch.from_arrays([pa.array(ids[grouped]), pa.array(ids[labels[grouped]])], names=["doc_id", "near"])
+        yield linked_rows(ids, follow_links(len(ids), similar))
 
 
 def _confirm(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """For each candidate group (label, doc_id, text): documents with the smallest id of their exact component."""
+    """For each part of a candidate group (part, doc_id, text): documents with the first document of their exact component."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in _by_group(batches):
@@ -159,14 +170,84 @@ def _confirm(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], I
                 marked[own] = False
                 return 100 * common >= percent * (len(own) + part["size"] - common)
 
-            labels = follow_links(len(ids), similar)
-            smallest = np.full(len(ids), np.iinfo(np.int64).max)
-            np.minimum.at(smallest, labels, ids)
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(smallest[labels])], names=["doc_id", "component_id"])
+            yield linked_rows(ids, follow_links(len(ids), similar))
 
     return confirm
 
 
+def _links(
+    members: DataFrame, contents: DataFrame, compare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+) -> DataFrame:
+    """Components of the documents that ``compare`` links within groups, as (doc_id, label).
+
+    ``members`` (group, doc_id, size) is a stored table, with the number of
+    hashes of each document as its size; ``contents`` (doc_id and one more
+    column) is what ``compare`` reads. Two members of a group are compared in
+    some task unless other members have linked them already. No task gets much
+    more than two parts of a group.
+    """
+
+    # Members come in one order everywhere and the first ones are shared, so that parts and
+    # overlapping groups name the same first document and few distinct links remain.
+    order = F.xxhash64("doc_id", F.lit(1))
+
+    def compared(placed: DataFrame) -> DataFrame:
+        rows = contents.join(sent_if_small(placed, BROADCAST_ROWS), "doc_id").select("part", "doc_id", *[c for c in contents.columns if c != "doc_id"])
+        return rows.repartition("part").sortWithinPartitions("part", order).mapInArrow(compare, "doc_id long, near long")
+
+    def parts(n: str, size: str) -> Column:
+        return F.greatest(F.ceil(F.col(n) / PART_MEMBERS), F.ceil(F.col(size) / PART_HASHES)).cast("int")
+
+    def bucket(seed: int, n: Column) -> Column:
+        return F.pmod(F.xxhash64("doc_id", F.lit(seed)), n).cast("int")
+
+    totals = members.groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("hashes"))
+    large = stored(totals.withColumn("parts", parts("n", "hashes")).where("parts > 1"), "divided-groups")
+    if large.isEmpty():
+        return connected_components(compared(members.select(F.col("group").alias("part"), "doc_id")), "doc_id", "near")
+
+    every = F.sequence(F.lit(0), F.col("parts") - 1)
+    divided = sent_if_small(large, BROADCAST_ROWS)
+    shared = order.cast("double") < (2 * SHARED_MEMBERS / F.col("n") - 1) * 2.0**63
+    at = F.when(F.col("parts").isNull(), F.array(F.lit(0))).when(shared, every).otherwise(F.array(bucket(0, F.col("parts"))))
+    placed = members.join(divided, "group", "left").select("group", "doc_id", F.explode(at).alias("at"))
+    edges = stored(compared(placed.select(F.xxhash64("group", "at").alias("part"), "doc_id")), "links")
+    labels = connected_components(edges, "doc_id", "near")
+
+    # The largest component of each divided group stays where it is; it can only grow. All others visit it.
+    inside = stored(members.join(divided, "group").select("group", "doc_id", "size", "parts"), "divided-members")
+
+    def labelled(labels: DataFrame) -> DataFrame:
+        return inside.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+
+    by_label = labelled(labels).groupBy("group", "label").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("size").alias("hashes"), F.min("doc_id").alias("member")
+    )
+    main = by_label.groupBy("group").agg(
+        F.max(F.struct("n", "hashes", "member")).alias("main"), F.sum("n").alias("n"), F.sum("hashes").alias("hashes")
+    )
+    main = main.select(
+        "group", F.col("main.member").alias("member"), (F.col("n") - F.col("main.n")).alias("n"), (F.col("hashes") - F.col("main.hashes")).alias("hashes")
+    )
+    main = sent_if_small(stored(main.where("n > 0").withColumn("visits", parts("n", "hashes")), "main-components"), BROADCAST_ROWS)
+    last = main.agg(F.max("visits")).first()[0] or 0
+    start, stop = 0, 1
+    while start < last:
+        now = labelled(labels).join(main.select("group", "member", "visits"), "group")
+        of_main = now.where("doc_id = member").select("group", F.col("label").alias("main_label"))
+        visit = bucket(2, F.col("visits"))
+        apart = now.join(of_main, "group").where(F.col("label") != F.col("main_label")).withColumn("visit", visit)
+        apart = stored(apart.where(F.col("visit").between(start, stop - 1)).select("group", "doc_id", "parts", "visit"), "visitors")
+        visits = apart.select("group", "visit").distinct()
+        hosts = inside.join(visits, "group").select("group", "doc_id", bucket(0, F.col("parts")).alias("at"), "visit")
+        guests = apart.select("group", "doc_id", F.explode(every).alias("at"), "visit")
+        placed = hosts.union(guests).distinct().select(F.xxhash64("group", "at", "visit").alias("part"), "doc_id")
+        edges = edges.union(stored(compared(placed), "links"))
+        labels = connected_components(edges, "doc_id", "near")
+        start, stop = stop, 2 * stop + 1
+    return labels
+
+
 def components(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """Per document: doc_id, n_shingles and component_id.
 
@@ -175,7 +256,9 @@ def components(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> D
     """
     sketched = stored(sketches(docs, width), "sketches")
     classes = stored(
-        sketched.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")),
+        sketched.where("n_shingles > 0").groupBy("set_key").agg(
+            F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"), F.first("n_shingles").alias("n_shingles")
+        ),
         "sketch-classes",
     )
 
@@ -198,27 +281,18 @@ def components(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> D
     )
     # The values that no other class has are rarer still and take up places first.
     places = F.size("common") - F.ceil(F.col("size") * F.lit(LEAST_OVERLAP)).cast("int") + 1
-    listed = by_class.where(places > 0).select("doc_id", F.explode(F.slice("common", F.lit(1), places)).alias("entry"))
-    lists = listed.select("doc_id", F.col("entry.value").alias("value")).join(classes.select("doc_id", "sketch"), "doc_id")
-    near = (
-        lists.select("value", "doc_id", "sketch")
-        .repartition("value")
-        .sortWithinPartitions("value")
-        .mapInArrow(_estimated_groups, "doc_id long, near long")
-    )
-    groups = sent_if_small(connected_components(near, "doc_id", "near"), BROADCAST_ROWS)
-    confirmed = (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-        .join(groups, "doc_id")
-        .select("label", "doc_id", "text")
-        .repartition("label")
-        .sortWithinPartitions("label")
-        .mapInArrow(_confirm(width, percent), "doc_id long, component_id long")
-    )
+    listed = by_class.where(places > 0).where("doc_id is not null").select("doc_id", "size", F.explode(F.slice("common", F.lit(1), places)).alias("entry"))
+    listed = listed.select(F.col("entry.value").alias("group"), "doc_id", "size")
+    lists = stored(listed, "sketch-lists")
+    near = _links(lists, classes.select("doc_id", "sketch"), _estimated_groups)
+    sizes = classes.groupBy("doc_id").agg(F.sum("n_shingles").alias("size"))
+    groups = stored(near.withColumnRenamed("label", "group").join(sizes, "doc_id"), "candidate-groups")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    confirmed = _links(groups, texts, _confirm(width, percent))
     of_class = (
         classes.select("set_key", "doc_id")
-        .join(confirmed.groupBy("doc_id").agg(F.min("component_id").alias("component_id")), "doc_id", "left")
-        .select("set_key", F.coalesce("component_id", "doc_id").alias("component_id"))
+        .join(confirmed, "doc_id", "left")
+        .select("set_key", F.coalesce("label", "doc_id").alias("component_id"))
     )
     found = sketched.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key"))
     return found.join(of_class, "set_key", "left").select(

@@ -101,6 +101,22 @@ def test_near_duplicate_components_match_brute_force(spark):
     assert near_duplicates.components(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_large_groups_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PART_MEMBERS", 15)
+    monkeypatch.setattr(near_duplicates, "SHARED_MEMBERS", 3)
+
+    def compare(batches):
+        for _, rows in near_duplicates._by_group(batches):
+            ids = rows.column("doc_id").to_numpy()
+            assert len(ids) < 45, "one task got most of the group"
+            yield near_duplicates.linked_rows(ids, near_duplicates.follow_links(len(ids), lambda i, others: abs(ids[others] - ids[i]) == 3))
+
+    # Three chains, in which each document is linked with the next one only, and a small group.
+    members = spark.createDataFrame([(7, i, 1) for i in range(60)] + [(8, i, 1) for i in (500, 503, 505)], "group long, doc_id long, size long")
+    labels = near_duplicates._links(members, members.select("doc_id", "size"), compare)
+    assert {r.doc_id: r.label for r in labels.collect()} == {i: i % 3 for i in range(60)} | {500: 500, 503: 500}
+
+
 def test_repeated_passages_match_brute_force(spark):
     passage = prose(7, 60) + " é"
     texts = [f"{prose(1, 50)} {passage} x", f"é{passage}{prose(2, 30)}", prose(3, 90), None, "", "ab" * 300, prose(4, 45), prose(4, 45)]
