@@ -40,10 +40,10 @@ from martlane.operators.graph import connected_components
 WIDTH = 5
 PERCENT = 80
 SKETCH = 32
-# A similar pair's sketches overlap by 80 % on average; far fewer pairs than one
-# in a million such pairs fall below these two shares.
+# A similar pair's sketches share 80 % of their union's on average. Of long texts
+# with exactly that similarity, two pairs in ten million fall below 40 %.
 LEAST_OVERLAP = 0.4
-LEAST_ESTIMATE = 0.5
+LEAST_ESTIMATE = 0.4
 # Ids of candidate documents up to this many rows (about 16 MB) are sent to every executor.
 BROADCAST_ROWS = 1_000_000
 # A list or group with more members or more hashes than this is dealt out in parts.

@@ -117,6 +117,20 @@ def test_large_groups_are_compared_in_parts(spark, monkeypatch):
     assert {r.doc_id: r.label for r in labels.collect()} == {i: i % 3 for i in range(60)} | {500: 500, 503: 500}
 
 
+def test_similar_pair_with_unlike_sketches_is_found(spark):
+    words = [f"w{i}" for i in range(1000)]
+    hashes = near_duplicates.shingle_hashes(near_duplicates.word_hashes(*next(near_duplicates.text_chunks(pa.array([" ".join(words)])))[2:])[0], 4)
+    edited, at = list(words), set()
+    for start in np.argsort(hashes).tolist():  # change words under the smallest hashes
+        if len(at) < 15 and not any(abs(start - a) < 4 for a in at):
+            at.add(start)
+            edited[start] = f"new{start}"
+    a, b = shingles(" ".join(words), 4), shingles(" ".join(edited), 4)
+    assert len(a & b) >= 0.8 * len(a | b)
+    found = near_duplicates.components(documents(spark, [" ".join(words), " ".join(edited)]), width=4)
+    assert [r.component_id for r in found.collect()] == [0, 0]
+
+
 def test_repeated_passages_match_brute_force(spark):
     passage = prose(7, 60) + " é"
     texts = [f"{prose(1, 50)} {passage} x", f"é{passage}{prose(2, 30)}", prose(3, 90), None, "", "ab" * 300, prose(4, 45), prose(4, 45)]
