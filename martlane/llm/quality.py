@@ -3,8 +3,9 @@
 A document is measured once (words, symbols, repeated lines and passages).
 Quantile sketches of the measures are built per language and source and merged
 per language, and each group's cutoffs come from its own sketch: a value is an
-outlier when it lies more than ``SPREADS`` interquartile ranges outside the
-middle half. Groups of under ``MIN_GROUP`` documents use their language's
+outlier when it lies more than ``SPREADS`` times as far from the median as the
+group's tail quantile on that side. Texts shorter than most of their group get
+wider limits, since rates over few words vary more. Groups of under ``MIN_GROUP`` documents use their language's
 merged sketch, since quantiles of a handful of rows say little. Verdicts come
 from joining the cutoffs back on language and source.
 
@@ -28,24 +29,29 @@ WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 MIN_GROUP = 100
-SPREADS = 3.0
+# Share of a group in each tail. Groups with more junk than this would take it for normal.
+TAIL = 0.2
+SPREADS = 9.0
 # Ids of rejected documents up to this many rows (about 16 MB) are sent to every executor.
 BROADCAST_ROWS = 1_000_000
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def _rates() -> dict[str, tuple[Column, float]]:
-    """Rates that are compared within a group, each with the least spread that counts as variation.
+def _rates() -> dict[str, tuple[Column, str | None]]:
+    """Rates that are compared within a group, each with the measure that it counts per unit of.
 
-    The least spread keeps a group in which nearly all values are equal (say,
-    no symbols at all) from rejecting documents for a single symbol.
+    The first symbol, repeated line or echoed word of a text is free.
     """
-    n = F.greatest(F.col("n_words"), F.lit(1))
+
+    def rate(count: str, per: str) -> tuple[Column, str]:
+        return F.greatest(F.col(count) - 1, F.lit(0)) / F.greatest(F.col(per), F.lit(1)), per
+
     return {
-        "word_length": (F.col("word_chars") / n, 2.0),
-        "symbol_rate": (F.col("n_symbols") / n, 0.05),
-        "repeat_line_rate": (F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)), 0.15),
+        "word_length": (F.col("word_chars") / F.greatest(F.col("n_words"), F.lit(1)), None),
+        "symbol_rate": rate("n_symbols", "n_words"),
+        "repeat_line_rate": rate("n_dup_lines", "n_lines"),
+        "echo_rate": rate("n_echoes", "n_words"),
     }
 
 
@@ -59,6 +65,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
             "n_words": F.size("_words").cast("long"),
             "word_chars": (F.length(body) - F.regexp_count(body, F.lit(BLANK))).cast("long"),
             "n_symbols": F.regexp_count(body, F.lit(SYMBOLS)).cast("long"),
+            "n_echoes": F.size(F.filter("_words", lambda w, i: w == F.get(F.col("_words"), i - 1))).cast("long"),
             "n_lines": F.size("_lines").cast("long"),
             "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         }
@@ -83,27 +90,39 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def cutoffs(measured: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
-    """One row per language and source: the accepted range of each rate.
+    """One row per language and source: median of each rate, accepted distance below and above it, and a short text's words.
 
     Only documents that pass the base rules shape the cutoffs.
     """
     rates = _rates()
+    sizes = ("n_words", "n_lines")
     passed = measured.where(~F.col("base_failed")).select(
-        F.col(lang).alias("lang"), F.col(source).alias("source"), *[c.cast("double").alias(k) for k, (c, _) in rates.items()]
+        F.col(lang).alias("lang"),
+        F.col(source).alias("source"),
+        *[c.cast("double").alias(k) for k, (c, _) in rates.items()],
+        *[F.col(k).cast("double").alias(k) for k in sizes],
     )
+    names = [*rates, *sizes]
     per_source = passed.groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(k).alias(k) for k in rates]
+        F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(k).alias(k) for k in names]
     )
     per_lang = per_source.groupBy(F.col("lang").alias("of_lang")).agg(
-        *[F.kll_merge_agg_double(k).alias(f"lang_{k}") for k in rates]
+        *[F.kll_merge_agg_double(k).alias(f"lang_{k}") for k in names]
     )
     joined = per_source.join(per_lang, F.col("lang").eqNullSafe(F.col("of_lang")))
-    out = []
-    for k, (_, least) in rates.items():
+
+    def quantile(k: str, q: float) -> Column:
         sketch = F.when(F.col("n") >= MIN_GROUP, F.col(k)).otherwise(F.col(f"lang_{k}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        reach = SPREADS * F.greatest(high - low, F.lit(least))
-        out += [(low - reach).alias(f"{k}_min"), (high + reach).alias(f"{k}_max")]
+        return F.kll_sketch_get_quantile_double(sketch, F.lit(q))
+
+    out = [quantile("n_words", TAIL).alias("short_words")]
+    for k, (_, per) in rates.items():
+        middle = quantile(k, 0.5)
+        # What can be told apart at all: a character per word, or one occurrence in a short text.
+        least = 1 / F.greatest(quantile(per, TAIL), F.lit(1.0)) if per else F.lit(1.0)
+        below = middle if per else F.greatest(SPREADS * (middle - quantile(k, TAIL)), least)
+        above = F.greatest(SPREADS * (quantile(k, 1 - TAIL) - middle), least)
+        out += [middle.alias(f"{k}_middle"), below.alias(f"{k}_below"), above.alias(f"{k}_above")]
     return joined.select(F.col("lang").alias("cut_lang"), F.col("source").alias("cut_source"), *out)
 
 
@@ -112,10 +131,13 @@ def judge(measured: DataFrame, limits: DataFrame, lang: str = "lang", source: st
     joined = measured.join(
         limits, F.col(lang).eqNullSafe(F.col("cut_lang")) & F.col(source).eqNullSafe(F.col("cut_source")), "left"
     )
-    within = reduce(
-        lambda a, b: a & b,
-        [F.coalesce(c.between(F.col(f"{k}_min"), F.col(f"{k}_max")), F.lit(True)) for k, (c, _) in _rates().items()],
-    )
+    slack = F.sqrt(F.greatest(F.lit(1.0), F.col("short_words") / F.greatest(F.col("n_words"), F.lit(1))))
+
+    def accepted(k: str, rate: Column) -> Column:
+        off = rate - F.col(f"{k}_middle")
+        return F.coalesce(off.between(-slack * F.col(f"{k}_below"), slack * F.col(f"{k}_above")), F.lit(True))
+
+    within = reduce(lambda a, b: a & b, [accepted(k, c) for k, (c, _) in _rates().items()])
     return joined.withColumn("kept", ~F.col("base_failed") & within).drop(*limits.columns)
 
 

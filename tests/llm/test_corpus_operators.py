@@ -59,6 +59,14 @@ def test_quality_measures_and_cutoffs(spark):
     assert quality.filter_documents(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_quality_cutoffs_follow_the_group(spark):
+    clean = [prose(i, 60) for i in range(60)]
+    few_symbols = prose(100, 17) + " # #"
+    echoes = " ".join(w for word in VOCABULARY[:8] for w in [word] * 5)
+    rows = quality.judged_documents(documents(spark, [*clean, few_symbols, echoes, prose(101, 60) + " #"])).where("kept").collect()
+    assert {r.doc_id for r in rows} == {*range(60), 62}
+
+
 def test_contained_items_match_exact_containment(spark):
     items = [prose(1000 + i, n) for i, n in enumerate((6, 12, 30, 45))] + ["two words", "", None]
     edited = items[2].split()
