@@ -15,7 +15,7 @@ repeat an item id are treated as one item with the shingles of all of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlane.llm.storage import sent_if_small, stored
@@ -27,11 +27,11 @@ MIN_CONTAINMENT = 0.8
 BROADCAST_ROWS = 1_000_000
 
 
-def _shingles(df: DataFrame, key: str, text: str, width: int) -> DataFrame:
-    tokens = df.select(F.col(key), words(F.lower(F.col(text))).alias("tokens"))
-    return with_windows(tokens, "tokens", width, "shingles").select(
-        key, F.explode(F.array_distinct("shingles")).alias("shingle")
-    )
+def _shingles(df: DataFrame, key: str, text: str, width: int, *others: Column) -> DataFrame:
+    tokens = df.select(F.col(key), *others, words(F.lower(F.col(text))).alias("tokens"))
+    return with_windows(tokens, "tokens", width, "shingles").drop("tokens").select(
+        F.col("*"), F.explode(F.array_distinct("shingles")).alias("shingle")
+    ).drop("shingles")
 
 
 def item_shingles(items: DataFrame, width: int = WIDTH, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
@@ -67,13 +67,21 @@ def contained_items(
     document must share rules a pair out before the exact count is compared.
     """
     table = sent_if_small(stored(item_shingles(items, width, min_containment), "items"), BROADCAST_ROWS)
-    hits = _shingles(docs, "doc_id", "text", width).join(table, "shingle")
-    found = hits.groupBy("doc_id", "item_id").agg(
+    # Rows that share a doc_id, or have none, are searched by their texts, so that their shares don't add up.
+    hits = _shingles(docs, "doc_id", "text", width, F.xxhash64("text").alias("text_key")).join(table, "shingle")
+    hits = hits.dropDuplicates(["doc_id", "text_key", "item_id", "shingle"])
+    by_text = hits.groupBy("doc_id", "text_key", "item_id").agg(
         F.first("size").alias("item_shingles"),
         F.first("least_hits").alias("least_hits"),
         F.count_if("retained").alias("retained_hits"),
         F.count(F.lit(1)).alias("shared_shingles"),
     )
+    found = by_text.groupBy("doc_id", "item_id").agg(
+        F.first("item_shingles").alias("item_shingles"),
+        F.first("least_hits").alias("least_hits"),
+        F.max("retained_hits").alias("retained_hits"),
+        F.max("shared_shingles").alias("shared_shingles"),
+    )
     share = F.col("shared_shingles") / F.col("item_shingles")
     return (
         found.where((F.col("retained_hits") >= F.col("least_hits")) & (share >= min_containment))

@@ -84,6 +84,16 @@ def test_contained_items_match_exact_containment(spark):
     assert decontamination.remove_contaminated(documents(spark, texts), table).count() == 2
 
 
+def test_shares_of_repeated_rows_do_not_add_up(spark):
+    item = prose(1000, 40)
+    half = " ".join(item.split()[:22])
+    other = " ".join(item.split()[18:])
+    rows = [(1, half), (1, half), (None, half), (None, other), (2, item)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = decontamination.contained_items(docs, spark.createDataFrame([(5, item)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.shared_shingles) for r in found] == [(2, 5, 36)]
+
+
 def test_near_duplicate_components_match_brute_force(spark):
     rnd = random.Random(4)
     texts = [None, "", " \n", "one two", "ONE two"]
