@@ -5,8 +5,8 @@ what counts is the share of an item's word shingles that a document contains.
 Items are partitioned by size (powers of two of their shingle count), and each
 partition has its own MinHash sketch length: the retained hash values of an
 item are so many that a document with the required share of its shingles must
-contain at least one of them. Documents are searched for retained values only
-through one equality join; hits are then confirmed on all shingles.
+contain at least one of them. Documents are joined with all shingles of every
+item, so the exact share decides; the retained values rule out nothing more.
 
 NULL and empty texts, and items of fewer than ``WIDTH`` words, have no
 shingles and match nothing. Repeated documents are each reported; rows that
