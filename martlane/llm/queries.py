@@ -9,8 +9,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlane.llm import bpe, decontamination, html_text, language_id, language_model, near_duplicates, quality, repeated_passages, toxicity
-from martlane.llm.storage import read_table
+from martlane.llm import (
+    bpe,
+    decontamination,
+    html_text,
+    language_id,
+    language_model,
+    near_duplicates,
+    phrases,
+    quality,
+    quality_classifier,
+    repeated_passages,
+    toxicity,
+    whitening,
+)
+from martlane.llm.storage import read_table, stored
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,3 +107,41 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, components: int = 4) -> DataFrame:
+    """Every usable embedding along the first components of the covariance of all different ones, with the fit's own error."""
+    vectors = whitening.whole_vectors(read_table(spark, folder, "embeddings"), keep=("vec_id",))
+    model, distinct = whitening.fit(vectors)
+    names = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double, exact_deviation decimal(38,0)"
+    if model is None:
+        return spark.createDataFrame([], names)
+    error = whitening.identity_error(distinct, model, components)
+    explained = F.array(*[F.lit(float(e)) for e in model.explained[:components]])
+    white = whitening.whiten(vectors, model, components).withColumn("_deviation", whitening.deviation("x", model))
+    each = white.select("vec_id", "_deviation", F.posexplode("whitened").alias("_at", "whitened"))
+    return each.select(
+        "vec_id",
+        (F.col("_at") + 1).cast("int").alias("component"),
+        F.lit(model.rows).cast("long").alias("n"),
+        F.col("_deviation").try_cast("long").alias("deviation"),  # NULL beyond 64 bits; the exact number is beside it
+        "whitened",
+        explained[F.col("_at")].alias("explained"),
+        F.lit(error).alias("identity_error"),
+        F.col("_deviation").alias("exact_deviation"),
+    )
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from the labels of two thirds of the labelled ones."""
+    held = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    statistics = stored(quality_classifier.document_statistics(read_table(spark, folder, "documents")), "statistics")
+    model = quality_classifier.fit(statistics, read_table(spark, folder, "labels").where(~held))
+    return quality_classifier.score(statistics, model).select(
+        "doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )

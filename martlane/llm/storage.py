@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlane.runtime import scratch_dir
+from martlane.runtime import remove_own_dir, scratch_dir
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -22,6 +22,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Steps:
+    """Intermediate tables of one run that are removed as soon as the next step has been stored."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.folder, self.steps = spark, scratch_dir(spark, name), 0
+
+    def next(self, df: DataFrame) -> DataFrame:
+        """Store ``df``, remove the table before it, and return a reader of the new one."""
+        self.steps += 1
+        path = f"{self.folder}/{self.steps}"
+        df.write.parquet(path)
+        remove_own_dir(self.spark, f"{self.folder}/{self.steps - 1}")
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def done(self) -> None:
+        remove_own_dir(self.spark, self.folder)
+
+
 def sent_if_small(table: DataFrame, rows: int) -> DataFrame:
     """``table`` marked for sending to every executor if it has at most ``rows`` rows, else as it is.
 
