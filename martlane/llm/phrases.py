@@ -40,8 +40,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _CUT = re.compile(b"[" + re.escape(PIECE_ENDS) + b"]")
 
-# A run of the relation: where its phrases start, which of its groups each is, and the groups with their counts.
-_RUN = "run long, lang string, places binary, members binary, groups array<struct<{}, occurrences: long>>"
+# A run of the relation: steps between the places where its phrases start, which of its groups each is, and the groups with their counts.
+_RUN = "run long, lang string, steps binary, members binary, groups array<struct<{}, occurrences: long>>"
 _WORDS = _RUN.format("word: string")
 _PAIRS = _RUN.format("head: long, tail: long")
 
@@ -69,6 +69,19 @@ def _parts(text: bytes) -> Iterator[bytes]:
     yield text[at:]
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers of up to 32 bits, compressed after putting their first bytes together, then their second ones, and so on."""
+    planes = np.ascontiguousarray(numbers.astype(np.int32).view(np.uint8).reshape(-1, 4).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The numbers given to ``packed``."""
+    n = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], decompressed_size=4 * n, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, n).T).view(np.int32).ravel()
+
+
 def _run(number: int, lang: str, places: np.ndarray, members: np.ndarray, groups: list[pa.Array], names: list[str]) -> pa.RecordBatch:
     """One run of the relation as a row."""
     counts = np.bincount(members, minlength=len(groups[0])).astype(np.int64)
@@ -77,11 +90,11 @@ def _run(number: int, lang: str, places: np.ndarray, members: np.ndarray, groups
         [
             pa.array([number], pa.int64()),
             pa.array([lang], pa.string()),
-            pa.array([places.astype(np.int32).tobytes()], pa.binary()),
-            pa.array([members.astype(np.int32).tobytes()], pa.binary()),
+            pa.array([packed(np.diff(places, prepend=0))], pa.binary()),
+            pa.array([packed(members)], pa.binary()),
             pa.ListArray.from_arrays(pa.array([0, len(fields)], pa.int32()), fields),
         ],
-        names=["run", "lang", "places", "members", "groups"],
+        names=["run", "lang", "steps", "members", "groups"],
     )
 
 
@@ -114,14 +127,15 @@ def _words_of_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _longer_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge each run (run, lang, places, members, frequent) with itself at neighbouring places.
+    """Merge each run (run, lang, steps, members, frequent) with itself at neighbouring places.
 
     ``frequent`` names the members that are frequent and their numbers; the others are left out first.
     """
     for batch in batches:
         for i in range(batch.num_rows):
             run, lang = (batch.column(c)[i].as_py() for c in (0, 1))
-            places, members = (np.frombuffer(batch.column(c)[i].as_buffer(), np.int32) for c in (2, 3))
+            steps, members = (unpacked(batch.column(c)[i].as_py()) for c in (2, 3))
+            places = np.cumsum(steps)
             frequent = batch.column(4)[i].values
             member, phrase = (frequent.field(c).to_numpy() for c in (0, 1))
             which = np.full(max(members.max(), member.max()) + 1, -1, np.int32)
@@ -151,8 +165,8 @@ def _longer(relation: DataFrame, key: list[str], frequent: DataFrame) -> DataFra
     """Candidates one word longer than the frequent groups of ``relation``."""
     known = _groups(relation).join(frequent.select("lang", *key, "phrase"), ["lang", *key])
     known = known.groupBy("run").agg(F.collect_list(F.struct("member", "phrase")).alias("frequent"))
-    runs = relation.select("run", "lang", "places", "members").join(known, "run")
-    return runs.select("run", "lang", "places", "members", "frequent").mapInArrow(_longer_runs, _PAIRS)
+    runs = relation.select("run", "lang", "steps", "members").join(known, "run")
+    return runs.select("run", "lang", "steps", "members", "frequent").mapInArrow(_longer_runs, _PAIRS)
 
 
 def _described(frequent: DataFrame, shorter: DataFrame) -> DataFrame:
