@@ -15,12 +15,13 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ BLANKS = b" \t"
 LONGEST = 5
 # Bytes of text in one run of the occurrence relation.
 RUN_BYTES = 1 << 22
+# Up to so many frequent groups (of some 30 bytes each) are sent to all workers.
+FREQUENT_SENT = 1 << 20
 
 _WORD, _BLANK, _END = range(3)
 _KIND = np.zeros(256, np.uint8)
@@ -126,28 +129,30 @@ def _words_of_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield from runs()
 
 
-def _longer_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge each run (run, lang, steps, members, frequent) with itself at neighbouring places.
+def _longer_run(batch: pa.RecordBatch, row: int, member: np.ndarray, phrase: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Merge the run in ``row`` (run, lang, steps, members) with itself at neighbouring places.
 
-    ``frequent`` names the members that are frequent and their numbers; the others are left out first.
+    ``member`` names its frequent members and ``phrase`` their numbers; the others are left out first.
     """
-    for batch in batches:
-        for i in range(batch.num_rows):
-            run, lang = (batch.column(c)[i].as_py() for c in (0, 1))
-            steps, members = (unpacked(batch.column(c)[i].as_py()) for c in (2, 3))
-            places = np.cumsum(steps)
-            frequent = batch.column(4)[i].values
-            member, phrase = (frequent.field(c).to_numpy() for c in (0, 1))
-            which = np.full(max(members.max(), member.max()) + 1, -1, np.int32)
-            which[member] = np.arange(len(member))
-            found = which[members]
-            kept = found >= 0
-            places, found = places[kept], found[kept].astype(np.int64)
-            next_to = np.flatnonzero(np.diff(places) == 1)
-            if len(next_to):
-                pairs, members = np.unique(found[next_to] * len(member) + found[next_to + 1], return_inverse=True)
-                groups = [pa.array(phrase[pairs // len(member)]), pa.array(phrase[pairs % len(member)])]
-                yield _run(run, lang, places[next_to], members, groups, ["head", "tail"])
+    run, lang = (batch.column(c)[row].as_py() for c in (0, 1))
+    steps, members = (unpacked(batch.column(c)[row].as_py()) for c in (2, 3))
+    which = np.full(members.max() + 1, -1, np.int32)
+    which[member] = np.arange(len(member))
+    found = which[members]
+    places, found = np.cumsum(steps)[found >= 0], found[found >= 0].astype(np.int64)
+    next_to = np.flatnonzero(np.diff(places) == 1)
+    if len(next_to):
+        pairs, members = np.unique(found[next_to] * len(member) + found[next_to + 1], return_inverse=True)
+        groups = [pa.array(phrase[pairs // len(member)]), pa.array(phrase[pairs % len(member)])]
+        yield _run(run, lang, places[next_to], members, groups, ["head", "tail"])
+
+
+def _keys(columns: list[pa.Array]) -> pa.Array:
+    """One value for each group: its word, or its head and tail side by side."""
+    if len(columns) == 1:
+        return columns[0]
+    pairs = np.stack([c.to_numpy() for c in columns], axis=1)
+    return pa.Array.from_buffers(pa.binary(16), len(pairs), [None, pa.py_buffer(np.ascontiguousarray(pairs))])
 
 
 def _groups(relation: DataFrame) -> DataFrame:
@@ -162,11 +167,47 @@ def _frequent(relation: DataFrame, key: list[str], least: int) -> DataFrame:
 
 
 def _longer(relation: DataFrame, key: list[str], frequent: DataFrame) -> DataFrame:
-    """Candidates one word longer than the frequent groups of ``relation``."""
+    """Candidates one word longer than the frequent groups of ``relation``.
+
+    Up to FREQUENT_SENT frequent groups are sent to all workers; more are joined with the groups of the runs.
+    """
+    run = relation.select("run", "lang", "steps", "members", "groups")
+    if frequent.count() <= FREQUENT_SENT:
+        return run.mapInArrow(_semi_join_with(_sets_by_language(frequent, key)), _PAIRS)
     known = _groups(relation).join(frequent.select("lang", *key, "phrase"), ["lang", *key])
     known = known.groupBy("run").agg(F.collect_list(F.struct("member", "phrase")).alias("frequent"))
-    runs = relation.select("run", "lang", "steps", "members").join(known, "run")
-    return runs.select("run", "lang", "steps", "members", "frequent").mapInArrow(_longer_runs, _PAIRS)
+
+    def longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                found = batch.column(4)[row].values
+                yield from _longer_run(batch, row, *(found.field(c).to_numpy() for c in (0, 1)))
+
+    return run.drop("groups").join(known, "run").select("run", "lang", "steps", "members", "frequent").mapInArrow(longer, _PAIRS)
+
+
+def _sets_by_language(frequent: DataFrame, key: list[str]) -> Broadcast:
+    """Keys and numbers of the frequent groups of each language."""
+    table = frequent.select("lang", "phrase", *key).toArrow()
+    sets = {}
+    for lang in table.column("lang").unique().to_pylist():
+        own = table.filter(pc.equal(table.column("lang"), lang)).combine_chunks()
+        sets[lang] = _keys([own.column(k).combine_chunks() for k in key]), own.column("phrase").to_numpy()
+    return frequent.sparkSession.sparkContext.broadcast(sets)
+
+
+def _semi_join_with(sets: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                groups = batch.column(4)[row].values
+                keys, phrases = sets.value.get(batch.column(1)[row].as_py(), (None, None))
+                if keys is not None:
+                    found = pc.index_in(_keys(groups.flatten()[:-1]), value_set=keys)
+                    member = np.flatnonzero(found.is_valid())
+                    yield from _longer_run(batch, row, member, phrases[found.drop_null().to_numpy()])
+
+    return longer
 
 
 def _described(frequent: DataFrame, shorter: DataFrame) -> DataFrame:

@@ -50,7 +50,8 @@ def test_phrases_match_brute_force(spark, monkeypatch):
     texts = [text(rnd.choice([3, 40, 200])) for _ in range(60)] + ["salt and stone of the sea"] * 9 + ["", None, " ,. \n", text(3000)]
     rows = [(rnd.choice(["en", "en", "fr", None, "und"]), t) for t in texts]
     docs = spark.createDataFrame([(*r, 1, "x") for r in rows], "lang string, text string, run int, phrase string")
-    for least, top in ((8, 2000), (3, 25)):
+    for least, top, sent in ((8, 2000, 1 << 20), (3, 25, 1 << 20), (8, 2000, 0)):
+        monkeypatch.setattr(phrases, "FREQUENT_SENT", sent)
         got = sorted(tuple(r) for r in phrases.collocations(docs, least, top).collect())
         assert got == brute_force_phrases(rows, least, top) and got
     assert phrases.collocations(docs.limit(0)).count() == 0
