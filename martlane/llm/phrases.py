@@ -25,13 +25,14 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlane.llm.storage import Steps, stored
+from martlane.llm.storage import Steps, rows_per_batch, stored
 
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 BLANKS = b" \t"
 LONGEST = 5
 # Bytes of text in one run of the occurrence relation.
 RUN_BYTES = 1 << 22
+RUNS_PER_BATCH = 2
 # Up to so many frequent groups (of some 30 bytes each) are sent to all workers.
 FREQUENT_SENT = 1 << 20
 
@@ -258,7 +259,8 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
     )
     found = []
     for length in range(2, LONGEST + 1):
-        relation, key = runs.next(_longer(relation, key, frequent)), ["head", "tail"]
+        with rows_per_batch(docs.sparkSession, RUNS_PER_BATCH):
+            relation, key = runs.next(_longer(relation, key, frequent)), ["head", "tail"]
         frequent = _frequent(relation, key, least)
         known = stored(_described(frequent, known), "phrases")
         found.append(known.join(totals, "lang").withColumn("cut", _weakest_cut(length)))
