@@ -162,8 +162,8 @@ def _groups(relation: DataFrame) -> DataFrame:
 
 
 def _frequent(relation: DataFrame, key: list[str], least: int) -> DataFrame:
-    """Groups with at least ``least`` occurrences over all runs, numbered by ``phrase``; stored, so that the numbers stay."""
-    counted = _groups(relation).groupBy("lang", *key).agg(F.sum("occurrences").alias("a")).where(F.col("a") >= least)
+    """Groups (``key``) with at least ``least`` occurrences over all runs, numbered by ``phrase``; stored, so that the numbers stay."""
+    counted = _groups(relation).groupBy(*key).agg(F.sum("occurrences").alias("a")).where(F.col("a") >= least)
     return stored(counted.withColumn("phrase", F.monotonically_increasing_id()), "phrases")
 
 
@@ -175,7 +175,7 @@ def _longer(relation: DataFrame, key: list[str], frequent: DataFrame) -> DataFra
     run = relation.select("run", "lang", "steps", "members", "groups")
     if frequent.count() <= FREQUENT_SENT:
         return run.mapInArrow(_semi_join_with(_sets_by_language(frequent, key)), _PAIRS)
-    known = _groups(relation).join(frequent.select("lang", *key, "phrase"), ["lang", *key])
+    known = _groups(relation).join(frequent.select(*key, "phrase"), key)
     known = known.groupBy("run").agg(F.collect_list(F.struct("member", "phrase")).alias("frequent"))
 
     def longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,6 +189,7 @@ def _longer(relation: DataFrame, key: list[str], frequent: DataFrame) -> DataFra
 
 def _sets_by_language(frequent: DataFrame, key: list[str]) -> Broadcast:
     """Keys and numbers of the frequent groups of each language."""
+    key = [k for k in key if k != "lang"]
     table = frequent.select("lang", "phrase", *key).toArrow()
     sets = {}
     for lang in table.column("lang").unique().to_pylist():
@@ -213,7 +214,7 @@ def _semi_join_with(sets: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Ite
 
 def _described(frequent: DataFrame, shorter: DataFrame) -> DataFrame:
     """Add words, and the counts of all shorter beginnings and endings, to pairs of phrases of the length before."""
-    head = shorter.select(F.col("phrase").alias("head"), F.col("words").alias("_h"), F.col("a").alias("_ha"), F.col("heads").alias("_hh"))
+    head = shorter.select("lang", F.col("phrase").alias("head"), F.col("words").alias("_h"), F.col("a").alias("_ha"), F.col("heads").alias("_hh"))
     tail = shorter.select(F.col("phrase").alias("tail"), F.col("words").alias("_t"), F.col("a").alias("_ta"), F.col("tails").alias("_tt"))
     return frequent.join(head, "head").join(tail, "tail").select(
         "lang", "phrase", "head", "tail", "a",
@@ -249,20 +250,18 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
     runs = Steps(docs.sparkSession, "occurrences")
-    relation, key = runs.next(texts.mapInArrow(_words_of_runs, _WORDS)), ["word"]
+    relation, key = runs.next(texts.mapInArrow(_words_of_runs, _WORDS)), ["lang", "word"]
     totals = _groups(relation).groupBy("lang").agg(F.sum("occurrences").alias("n"))
     totals = stored(totals, "words-per-language")
-    frequent = _frequent(relation, key, least)
-    known = frequent.select(
-        "lang", "phrase", "a", F.array("word").alias("words"),
+    known = _frequent(relation, key, least).select(
+        "lang", "word", "phrase", "a", F.array("word").alias("words"),
         F.array().cast("array<long>").alias("heads"), F.array().cast("array<long>").alias("tails"),
     )
     found = []
     for length in range(2, LONGEST + 1):
         with rows_per_batch(docs.sparkSession, RUNS_PER_BATCH):
-            relation, key = runs.next(_longer(relation, key, frequent)), ["head", "tail"]
-        frequent = _frequent(relation, key, least)
-        known = stored(_described(frequent, known), "phrases")
+            relation, key = runs.next(_longer(relation, key, known)), ["head", "tail"]
+        known = stored(_described(_frequent(relation, key, least), known), "phrases")
         found.append(known.join(totals, "lang").withColumn("cut", _weakest_cut(length)))
     runs.done()
     return _ranked(_lasting(found), top)
