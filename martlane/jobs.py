@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 from martlane import schemas
 from martlane.functions.dates import as_date
 from martlane.operators.upsert import read_table, upsert
-from martlane.plans import analytics, behaviour, marts, pipelines, quality, traffic
+from martlane.plans import analytics, behaviour, demand, history, marts, pipelines, profile, quality, recommendations, traffic
 from martlane.runtime import scratch_dir
 from martlane.plans.warehouse import Warehouse
-from martlane.sources import quarantine
 from martlane.sources.raw import Tables
 
 START = "2024-11-01"
@@ -363,7 +362,7 @@ def quarantine_rows(spark, source_dir, work_dir=None):
     wh = Warehouse(spark, work_dir or scratch_dir(spark, "warehouse"))
     for table in schemas.DIMENSIONS + schemas.FACTS:
         pipelines.store_table(wh, table, t.raw(table))
-    return quarantine.quarantine_report({n: t.raw(n) for n in schemas.TABLES})
+    return pipelines.stored_verdicts(wh)
 
 
 # --- pipelines -----------------------------------------------------------------
@@ -375,9 +374,14 @@ def refresh_marts(spark, source_dir, start=START, end=END, now=NOW, work_dir=Non
     return pipelines.refresh_marts(_t(spark, source_dir), work_dir, start, end, now)
 
 
+def _run_time(now=None) -> dt.datetime:
+    """``now``, a time without zone, or the current time in UTC."""
+    return dt.datetime.fromisoformat(str(now)) if now else dt.datetime.now(dt.UTC).replace(tzinfo=None, microsecond=0)
+
+
 def refresh_yesterday(spark, source_dir, now=None, work_dir=None):
     """The scheduled daily refresh: recompute the marts for the day before ``now`` (by default, the current time)."""
-    now = dt.datetime.fromisoformat(str(now)) if now else dt.datetime.now(dt.UTC).replace(tzinfo=None, microsecond=0)
+    now = _run_time(now)
     day = (now - dt.timedelta(days=1)).date().isoformat()
     return refresh_marts(spark, source_dir, start=day, end=day, now=str(now), work_dir=work_dir)
 
@@ -399,6 +403,17 @@ def ingest_warehouse(spark, csv_dir, warehouse_dir=None):
     return pipelines.ingest_warehouse(spark, csv_dir, warehouse_dir)
 
 
+def nightly_warehouse_run(spark, csv_dir, warehouse_dir=None, now=None):
+    """The scheduled nightly run: full load, marts of the day before ``now`` (by default the current time), rows of all nine tables."""
+    return pipelines.nightly_run(spark, csv_dir, warehouse_dir or scratch_dir(spark, "warehouse"), _run_time(now))
+
+
+def write_if_absent(spark, source_dir, target_dir):
+    """Provide the six raw tables in a target folder, writing only those it lacks."""
+    t = _t(spark, source_dir)
+    return pipelines.write_if_absent({n: t.raw(n) for n in schemas.TABLES}, target_dir)
+
+
 # --- behavioural models -----------------------------------------------------------
 
 
@@ -426,6 +441,36 @@ def purchase_propensity(spark, source_dir, cutoff="2024-12-17 00:00:00"):
     )
 
 
+def product_recommendations(spark, source_dir, cutoff="2024-12-17 00:00:00", k=10):
+    """Per buyer, k products they have not bought yet, learned from all buyers' purchases before a cutoff."""
+    t = _t(spark, source_dir)
+    return recommendations.product_recommendations(t.accepted("shop_products"), t.accepted("shop_transactions"), cutoff, k)
+
+
+def product_demand_forecast(spark, source_dir, cutoff="2024-12-17 00:00:00", days=14):
+    """Per catalogue product, units expected and units really sold in the days after a cutoff."""
+    t = _t(spark, source_dir)
+    return demand.product_demand_forecast(t.accepted("shop_products"), t.accepted("shop_transactions"), cutoff, days)
+
+
+def search_term_conversion(spark, source_dir):
+    """Per search word: searches, users, and searches that a cart add or a purchase followed."""
+    t = _t(spark, source_dir)
+    return traffic.search_term_conversion(t.accepted("activity_logs"), t.accepted("shop_transactions"))
+
+
+def transaction_status_history(spark, source_dir):
+    """Every status a purchase has had and when it held, from raw rows."""
+    t = _t(spark, source_dir)
+    return history.transaction_status_history(t.raw("shop_transactions"), t.raw("shop_users"), t.raw("shop_products"))
+
+
+def column_profile(spark, source_dir):
+    """NULLs, distinct values, commonest value's weight and range of every column of the raw tables."""
+    t = _t(spark, source_dir)
+    return profile.column_profile({n: t.raw(n) for n in schemas.TABLES})
+
+
 def source_row_counts(spark, source_dir):
     """Raw rows per source table, repeats included."""
     t = _t(spark, source_dir)

@@ -55,6 +55,36 @@ def with_previous(
     return joined.drop(b, "_pos", "_carry", *[f"_in_{v}" for v in values])
 
 
+def with_next_event(
+    df: DataFrame,
+    events: DataFrame,
+    group: list[str],
+    ts: str,
+    out: str,
+    same_time: bool = True,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Add ``out``: the time of the next row of ``events`` in the same group (NULL if none follows).
+
+    Both frames hold ``group`` and ``ts``. An event at the very time of a row
+    counts if ``same_time``. A row looks for its event within its time bucket;
+    beyond it, the first event of each bucket is carried back, so the rows of
+    one very active group spread over many tasks.
+    """
+    b = "_bucket"
+    found = events.select(*group, ts, F.col(ts).alias("_event"))
+    both = df.withColumn("_event", F.lit(None).cast(df.schema[ts].dataType)).withColumn("_row", F.lit(True))
+    both = both.unionByName(found.withColumn("_row", F.lit(False)), allowMissingColumns=True).withColumn(b, _bucket(ts, bucket_seconds))
+    # Latest first: the last event seen is then the next one in time.
+    events_first = F.col("_row") if same_time else ~F.col("_row")
+    seen = Window.partitionBy(*group, b).orderBy(F.desc(ts), events_first).rowsBetween(Window.unboundedPreceding, 0)
+    inside = both.withColumn("_inside", F.last("_event", ignorenulls=True).over(seen)).where("_row")
+    later = Window.partitionBy(*group).orderBy(F.desc(b)).rowsBetween(Window.unboundedPreceding, -1)
+    firsts = both.groupBy(*group, b).agg(F.min("_event").alias("_first"))
+    firsts = firsts.withColumn("_beyond", F.last("_first", ignorenulls=True).over(later)).drop("_first")
+    return inside.join(firsts, [*group, b]).withColumn(out, F.coalesce("_inside", "_beyond")).select(*df.columns, out)
+
+
 def sessionize(
     df: DataFrame,
     user: str,

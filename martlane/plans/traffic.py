@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlane.functions.dates import as_date, epoch_micros, ts_literal
 from martlane.functions.money import to_money_sum
 from martlane.functions.urls import is_product_page, page_path, product_id_from_url
-from martlane.operators.sequence import sessionize
+from martlane.operators.sequence import sessionize, with_next_event
 from martlane.plans.marts import calendar_in_range, completed, in_range
 from martlane.sources.quarantine import ACCEPTED_TABLES_SQL
 
@@ -460,10 +460,8 @@ def abandoned_carts(activity: DataFrame, transactions: DataFrame) -> DataFrame:
     """Sessions with a cart add and no completed purchase by the user from the session's
     first request through 24 hours after its last.
 
-    Instead of pairing sessions with purchases, sessions and purchases of a
-    user are merged in time order; each session looks up the first purchase
-    at or after its start and is abandoned unless that purchase falls before
-    its end plus 24 hours.
+    Each session looks up the user's first purchase at or after its start and is
+    abandoned unless that purchase falls before its end plus 24 hours.
     """
     sessions = (
         _users(activity)
@@ -476,33 +474,10 @@ def abandoned_carts(activity: DataFrame, transactions: DataFrame) -> DataFrame:
         )
         .where(F.col("cart_adds") > 0)
     )
-    s_rows = sessions.select(
-        "user_id", "session_id", "cart_adds", "session_start", "session_end",
-        F.col("session_start").alias("_t"), F.lit(0).alias("_kind"),
-    )
-    p_rows = (
-        completed(transactions)
-        .where(F.col("user_id").isNotNull())
-        .select(
-            "user_id",
-            F.lit(None).cast("string").alias("session_id"),
-            F.lit(None).cast("long").alias("cart_adds"),
-            F.lit(None).cast("timestamp_ntz").alias("session_start"),
-            F.lit(None).cast("timestamp_ntz").alias("session_end"),
-            F.col("transaction_date").alias("_t"),
-            F.lit(1).alias("_kind"),
-        )
-    )
-    # Latest first, so that the frame only grows: Spark then visits each row once.
-    w = Window.partitionBy("user_id").orderBy(F.desc("_t"), F.desc("_kind")).rowsBetween(Window.unboundedPreceding, 0)
-    nxt = F.last(F.when(F.col("_kind") == 1, F.col("_t")), ignorenulls=True).over(w)
+    purchases = _users(completed(transactions)).select("user_id", F.col("transaction_date").alias("session_start"))
     limit = F.col("session_end") + F.expr("INTERVAL 24 HOURS")
-    return (
-        s_rows.unionByName(p_rows)
-        .withColumn("_next", nxt)
-        .where((F.col("_kind") == 0) & (F.col("_next").isNull() | (F.col("_next") > limit)))
-        .select("user_id", "session_id", "cart_adds", "session_start", "session_end")
-    )
+    followed = with_next_event(sessions, purchases, ["user_id"], "session_start", "_next")
+    return followed.where(F.col("_next").isNull() | (F.col("_next") > limit)).drop("_next")
 
 
 ABANDONED_CARTS_SQL = ACCEPTED_TABLES_SQL + """,
@@ -519,6 +494,66 @@ FROM s WHERE cart_adds > 0 AND NOT EXISTS (
 """
 
 
+SEARCH_PAGE = "/search?q="
+
+
+def search_terms(url: Column) -> Column:
+    """The distinct words of a search page's address, lower-cased: split at '+', up to the first '&'."""
+    query = F.substring_index(F.substr(url, F.lit(len(SEARCH_PAGE) + 1)), "&", 1)
+    return F.array_distinct(F.array_remove(F.split(F.lower(query), r"\+"), ""))
+
+
+def search_term_conversion(activity: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Per search word: searches, users, and searches followed by a cart add in the session or a purchase within a day.
+
+    Each search looks ahead for the first event of either kind, so it counts once
+    however many follow.
+    """
+    searches = activity.where(F.col("page_url").startswith(SEARCH_PAGE)).select("user_id", "session_id", "timestamp", search_terms(F.col("page_url")).alias("terms"))
+    # Searches without a user or session can't be followed; they skip the look-ahead, so that NULL keys form no group.
+    by_user, by_session = F.col("user_id").isNotNull(), F.col("user_id").isNotNull() & F.col("session_id").isNotNull()
+    carts = activity.where(by_session & (F.col("action_type") == "add_to_cart"))
+    carted = with_next_event(searches.where(by_session), carts, ["user_id", "session_id"], "timestamp", "_cart", same_time=False)
+    known = carted.unionByName(searches.where(~by_session).withColumn("_cart", F.lit(None).cast("timestamp_ntz")))
+    purchases = _users(completed(transactions)).select("user_id", F.col("transaction_date").alias("timestamp"))
+    bought = with_next_event(known.where(by_user), purchases, ["user_id"], "timestamp", "_purchase")
+    followed = bought.unionByName(known.where(~by_user).withColumn("_purchase", F.lit(None).cast("timestamp_ntz")))
+    in_time = F.col("_purchase") <= F.col("timestamp") + F.expr("INTERVAL 24 HOURS")
+    return (
+        followed.select("user_id", F.explode("terms").alias("term"), F.col("_cart").isNotNull().alias("_carted"), in_time.alias("_bought"))
+        .groupBy("term", "user_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if("_carted").alias("c"), F.count_if("_bought").alias("b"))
+        .groupBy("term")
+        .agg(
+            F.sum("n").alias("searches"),
+            F.count("user_id").alias("users"),
+            F.sum("c").alias("cart_searches"),
+            F.sum("b").alias("buying_searches"),
+        )
+    )
+
+
+SEARCH_TERM_CONVERSION_SQL = ACCEPTED_TABLES_SQL + """,
+s AS (
+  SELECT log_id, user_id, session_id, "timestamp" AS t,
+         list_distinct(list_filter(string_split(lower(split_part(substr(page_url, 11), '&', 1)), '+'), lambda x: x <> '')) AS terms
+  FROM acc_activity WHERE starts_with(page_url, '/search?q=')
+),
+f AS (
+  SELECT s.*,
+    EXISTS (SELECT 1 FROM acc_activity a WHERE a.action_type = 'add_to_cart' AND a.user_id = s.user_id
+            AND a.session_id = s.session_id AND a."timestamp" > s.t) AS carted,
+    EXISTS (SELECT 1 FROM sales x WHERE x.user_id = s.user_id AND x.transaction_date >= s.t
+            AND x.transaction_date <= s.t + INTERVAL 24 HOUR) AS bought
+  FROM s
+)
+SELECT term, CAST(count(*) AS BIGINT) AS searches, CAST(count(DISTINCT user_id) AS BIGINT) AS users,
+       CAST(count(*) FILTER (WHERE carted) AS BIGINT) AS cart_searches,
+       CAST(count(*) FILTER (WHERE bought) AS BIGINT) AS buying_searches
+FROM (SELECT *, unnest(terms) AS term FROM f) GROUP BY term
+"""
+
+
 # --- approximate dashboards ------------------------------------------------------
 
 

@@ -9,7 +9,9 @@ any one executor.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -45,6 +47,38 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+def move_if_absent(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename the folder ``source`` to ``target`` unless that exists; return whether it was moved."""
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    _, source_path = fs_and_path(spark, source)
+    _, target_path = fs_and_path(spark, target)
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target_path.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    options = gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        files.rename(source_path, target_path, options)
+    except Py4JJavaError as e:
+        if "FileAlreadyExistsException" in e.java_exception.getClass().getName():
+            return False
+        raise
+    return True
+
+
+def first_lines(spark: SparkSession, files: list[str]) -> dict[str, str]:
+    """The first line of each text file; nothing more of the files is read."""
+    jvm = spark.sparkContext._jvm
+
+    def first_line(path: str) -> str:
+        fs, hpath = fs_and_path(spark, path)
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(hpath), "UTF-8"), 4096)
+        try:
+            return reader.readLine() or ""
+        finally:
+            reader.close()
+
+    with ThreadPoolExecutor(16) as pool:
+        return dict(zip(files, pool.map(first_line, files), strict=True))
+
+
 def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     """Data files directly under a folder (names starting with '_' or '.' skipped)."""
     fs, hpath = fs_and_path(spark, path)

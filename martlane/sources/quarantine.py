@@ -23,8 +23,6 @@ id, which spreads evenly because ids are nearly unique.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -145,16 +143,6 @@ def report_rows(table: str, flagged: DataFrame, keep_row: bool = False) -> DataF
     )
 
 
-def quarantine_report(raw: dict[str, DataFrame]) -> DataFrame:
-    """The verdict on every raw row of the six tables, repeats included."""
-    parts = []
-    for table in schemas.TABLES:
-        users = raw["shop_users"] if table in schemas.FACTS else None
-        products = raw["shop_products"] if table in schemas.FACTS else None
-        parts.append(report_rows(table, flag_rows(table, raw[table], users, products)))
-    return reduce(DataFrame.unionByName, parts)
-
-
 def split_rows(table: str, flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted rows in the warehouse schema, rejected rows with their reason)."""
     accepted = finish(table, flagged.where(F.col("reject_reason").isNull()).drop("reject_reason"))
