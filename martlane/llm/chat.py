@@ -1,11 +1,13 @@
 """Format chat records of mixed layouts with one template, and read the result back.
 
-Records arrive as JSON in whatever layout their source uses. The nested field
-paths of a record are hashed to a fingerprint; a fingerprint selects the
+Records arrive as JSON, or as columns of a table, in whatever layout their source uses. The nested
+field paths of a record are hashed to a fingerprint; a fingerprint selects the
 declarative mapping (``LAYOUTS``) that turns the record into canonical turns,
 each a role and a text. Unknown fields don't take part in the fingerprint, so a
 record may carry extra columns. Records of no known layout, broken JSON and
-NULL give NULL turns; an empty list of messages gives no turns.
+NULL give NULL turns; an empty list of messages gives no turns. Spark's JSON
+functions can't read texts of over LONGEST_JSON_TEXT characters: a longer JSON record is an error,
+never a missing conversation. Records in columns have no such limit.
 
 The template marks each turn with control strings. The same strings inside a
 text are escaped, so no text can end its turn or open another, and the escape
@@ -20,9 +22,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 START, MIDDLE, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 TURNS = "array<struct<role:string,text:string>>"
+LONGEST_JSON_TEXT = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -60,21 +64,41 @@ LAYOUTS = (
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 
+def _hash_of_known(paths: Column) -> Column:
+    known = sorted({p for layout in LAYOUTS for p in layout.paths})
+    return F.xxhash64(F.array_sort(F.array_distinct(F.filter(paths, lambda p: p.isin(known)))))
+
+
 def fingerprint(record: Column) -> Column:
     """Hash of the sorted nested field paths of a JSON record, as far as any layout knows them."""
-    known = sorted({p for layout in LAYOUTS for p in layout.paths})
     paths = F.json_object_keys(record)
     for items in sorted({layout.messages[0] for layout in LAYOUTS if layout.messages}):
         inner = F.json_object_keys(F.get_json_object(record, f"$.{items}[0]"))
         nested = F.transform(inner, lambda k, items=items: F.concat(F.lit(f"{items}[]."), k))
         paths = F.concat(paths, F.coalesce(nested, F.array().cast("array<string>")))
-    return F.xxhash64(F.array_sort(F.array_distinct(F.filter(paths, lambda p: p.isin(known)))))
+    return F.when(F.length(record) > LONGEST_JSON_TEXT, F.raise_error(F.lit("a chat record is too long to be read as JSON")).cast("long")).otherwise(_hash_of_known(paths))
+
+
+def _paths_of(kind: StructType) -> dict[str, str]:
+    """Nested field paths of records in columns, each with the top-level field that it belongs to."""
+    found = {}
+    for f in kind:
+        found[f.name] = f.name
+        if isinstance(f.dataType, ArrayType) and isinstance(f.dataType.elementType, StructType):
+            found |= {f"{f.name}[].{inner}": f.name for inner in f.dataType.elementType.names}
+    return found
+
+
+def column_fingerprint(record: Column, kind: StructType) -> Column:
+    """The same hash for a record in columns; fields that are NULL count as missing, as in JSON."""
+    paths = [F.when(record[top].isNotNull(), F.lit(path)) for path, top in _paths_of(kind).items()]
+    return _hash_of_known(F.array_compact(F.array(*paths)))
 
 
-def _turns(record: Column, layout: Layout) -> Column:
+def _turns(record: Column, layout: Layout, in_columns: bool) -> Column:
     if layout.messages:
         items, role, text = layout.messages
-        parsed = F.from_json(record, f"`{items}` array<struct<`{role}`:string,`{text}`:string>>")
+        parsed = record if in_columns else F.from_json(record, f"`{items}` array<struct<`{role}`:string,`{text}`:string>>")
         names = F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair])
 
         def canonical(name: Column) -> Column:
@@ -88,7 +112,7 @@ def _turns(record: Column, layout: Layout) -> Column:
             ),
         )
     fields = [f for _, names in layout.turns for f in names]
-    parsed = F.from_json(record, ", ".join(f"`{f}` string" for f in fields))
+    parsed = record if in_columns else F.from_json(record, ", ".join(f"`{f}` string" for f in fields))
     return F.array(
         *[
             F.struct(
@@ -101,15 +125,19 @@ def _turns(record: Column, layout: Layout) -> Column:
 
 
 def canonical_turns(records: DataFrame, record: str = "record") -> DataFrame:
-    """``records`` with ``turns``: the canonical turns of the JSON column ``record``."""
-    marked = records.withColumn("_layout", fingerprint(F.col(record)))
+    """``records`` with ``turns``: the canonical turns of the column ``record``, JSON text or a struct."""
+    kind = records.schema[record].dataType
+    in_columns = isinstance(kind, StructType)
+    marked = records.withColumn("_layout", column_fingerprint(F.col(record), kind) if in_columns else fingerprint(F.col(record)))
     chosen = F.lit(None).cast(TURNS)
     for layout in LAYOUTS:
+        if in_columns and not set(layout.paths) <= set(_paths_of(kind)):
+            continue
         of_layout = F.xxhash64(F.array(*[F.lit(p) for p in layout.paths]))
         # Messages without items carry no nested paths; their list alone identifies them.
         alone = F.xxhash64(F.array(F.lit(layout.messages[0]))) if layout.messages else of_layout
         matches = F.col("_layout").isin(of_layout, alone) if layout.messages else F.col("_layout") == of_layout
-        chosen = F.when(matches, _turns(F.col(record), layout).cast(TURNS)).otherwise(chosen)
+        chosen = F.when(matches, _turns(F.col(record), layout, in_columns).cast(TURNS)).otherwise(chosen)
     return marked.withColumn("turns", chosen).drop("_layout")
 
 
@@ -170,7 +198,7 @@ def read_back(formatted: Column) -> Column:
 
 
 def records_by_turn(rows: DataFrame) -> DataFrame:
-    """Gather rows of (conv_id, turn, role, text) into one JSON record of messages per conversation.
+    """Gather rows of (conv_id, turn, role, text) into one record of messages per conversation.
 
     Turns are ordered by number; those that share one by role and text. NULL
     numbers come first; NULL roles and texts are empty. Repeated rows stay.
@@ -179,7 +207,7 @@ def records_by_turn(rows: DataFrame) -> DataFrame:
     turn = F.struct(F.col("turn"), role.alias("role"), text.alias("content"))
     ordered = F.sort_array(F.collect_list(turn))
     messages = F.transform(ordered, lambda t: F.struct(t.role.alias("role"), t.content.alias("content")))
-    return rows.groupBy("conv_id").agg(F.to_json(F.struct(messages.alias("messages"))).alias("record"))
+    return rows.groupBy("conv_id").agg(F.struct(messages.alias("messages")).alias("record"))
 
 
 def conversation_digests(rows: DataFrame) -> DataFrame:

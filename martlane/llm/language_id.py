@@ -6,7 +6,7 @@ clustering its training texts, so that a language may have distinct registers.
 A text gets the language of the centroid with the greatest cosine, and is
 marked as rejected when it lies farther from it than nearly all training texts.
 
-Texts that are NULL or hold no letter get the language ``und`` and score 0.
+Texts that are NULL or hold no letter get the language ``und`` and score 0; so do all texts if there was none to learn from.
 """
 
 from __future__ import annotations
@@ -89,7 +89,7 @@ def fit(training: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Model:
     usable = training.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang")
     sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no training text with a language")
+        return Model([UNKNOWN], np.zeros((1, BUCKETS), np.float32), np.array([1.0]), np.ones(BUCKETS, np.float32))
     picked = usable.sampleBy("lang", {k: min(1.0, per_language / n) for k, n in sizes.items()}, seed=17)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

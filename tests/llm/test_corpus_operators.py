@@ -5,6 +5,7 @@ repeated rows, ties and columns whose names the operators use themselves.
 """
 
 import collections
+import hashlib
 import os
 import random
 import re
@@ -13,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from martlane.llm import (
     bpe,
@@ -204,6 +206,13 @@ def test_languages_are_told_apart(spark):
     assert got[100].language == got[101].language == "und" and got[102].language in words
 
 
+def test_nothing_to_learn_languages_from(spark):
+    docs = documents(spark, ["some words", None], lang=None)
+    for table in (docs, docs.limit(0)):
+        got = language_id.identify(table, language_id.fit(table)).collect()
+        assert {(r.language, r.score, r.rejected) for r in got} == ({("und", 0.0, True)} if table is docs else set())
+
+
 def test_language_model_shares_sum_to_one(spark, tmp_path):
     texts = [prose(i, 30) for i in range(60)] + [None, "", "lone"]
     folder = str(tmp_path)
@@ -261,5 +270,23 @@ def test_chat_layouts_round_trip(spark):
     assert [r.turns and [tuple(t) for t in r.turns] for r in known] == [[("user", "p"), ("assistant", "c")]] * 2 + [None, None]
 
 
+def test_records_in_columns_have_layouts_too(spark):
+    rows = [("p", "c", None), ("p", None, "r"), (None, None, "r"), ("", "c", None)]
+    table = spark.createDataFrame([(r, "x") for r in rows], "record struct<prompt:string,completion:string,response:string>, turns string")
+    got = [r.turns and [tuple(t) for t in r.turns] for r in chat.canonical_turns(table).collect()]
+    assert got == [[("user", "p"), ("assistant", "c")], [("user", "p"), ("assistant", "r")], None, [("user", ""), ("assistant", "c")]]
+
+
+def test_very_long_conversations_stay_whole(spark):
+    said = F.when(F.col("turn") == 1, F.repeat(F.lit("<|abcdefg"), F.lit(2_400_000))).otherwise("hi")
+    rows = spark.createDataFrame([(1, 0, "user"), (1, 1, "assistant")], "conv_id long, turn int, role string").withColumn("text", said)
+    found = chat.conversation_digests(rows).first()
+    assert (found["n_turns"], found["loss_chars"]) == (2, 9 * 2_400_000)
+    assert found["loss_sha256"] == hashlib.sha256(b"<|abcdefg" * 2_400_000).hexdigest()
+    as_json = rows.where("turn = 1").select(F.to_json(F.struct(F.col("text").alias("prompt"), F.lit("x").alias("completion"))).alias("record"))
+    with pytest.raises(Exception, match="too long to be read as JSON"):
+        chat.canonical_turns(as_json).collect()
+
+
 def test_ranks_come_from_the_named_folder():
     assert bpe.ranks_path("/x") == os.path.join("/x", bpe.RANKS_FILE)
