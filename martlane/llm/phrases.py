@@ -164,7 +164,10 @@ def _groups(relation: DataFrame) -> DataFrame:
 def _frequent(relation: DataFrame, key: list[str], least: int) -> DataFrame:
     """Groups (``key``) with at least ``least`` occurrences over all runs, numbered by ``phrase``; stored, so that the numbers stay."""
     counted = _groups(relation).groupBy(*key).agg(F.sum("occurrences").alias("a")).where(F.col("a") >= least)
-    return stored(counted.withColumn("phrase", F.monotonically_increasing_id()), "phrases")
+    # Row of the partition before number of the partition (below 2**20): numbers stay small, so pairs of them pack well.
+    place = F.monotonically_increasing_id()
+    number = F.shiftleft(place.bitwiseAND((1 << 33) - 1), 20).bitwiseOR(F.shiftright(place, 33))
+    return stored(counted.withColumn("phrase", number), "phrases")
 
 
 def _longer(relation: DataFrame, key: list[str], frequent: DataFrame) -> DataFrame:
