@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from martlane import schemas
 from martlane.functions.dates import as_date
 from martlane.operators.upsert import read_table, upsert
-from martlane.plans import analytics, behaviour, demand, history, marts, pipelines, profile, quality, recommendations, traffic
+from martlane.plans import analytics, behaviour, deliveries, demand, features, history, marts, pipelines, profile, quality, recommendations, traffic
 from martlane.runtime import scratch_dir
 from martlane.plans.warehouse import Warehouse
 from martlane.sources.raw import Tables
@@ -492,3 +492,32 @@ def daily_bounce_sessions(spark, source_dir, start=START, end=END):
 def calendar_conformity(spark, source_dir):
     """Calendar rows whose attributes disagree with their date, and missing days."""
     return quality.calendar_conformity(_t(spark, source_dir).raw("calendar_days"))
+
+
+def click_session_link(spark, source_dir):
+    """Every click with the session and page of the request it followed within 30 minutes."""
+    t = _t(spark, source_dir)
+    return traffic.click_session_link(t.accepted("clickstream"), t.accepted("activity_logs"))
+
+
+def session_path_patterns(spark, source_dir, min_share=0.02):
+    """Sequences of page kinds that many sessions share."""
+    return behaviour.session_path_patterns(_t(spark, source_dir).accepted("activity_logs"), float(min_share))
+
+
+def customer_feature_history(spark, source_dir, start=START, end=END):
+    """What was known about each user at the start of every week."""
+    t = _t(spark, source_dir)
+    return features.customer_feature_history(*[t.accepted(n) for n in schemas.FACTS], start, end)
+
+
+def mart_revisions(spark, source_dir, start=START, end=END):
+    """Each day's site-wide figures after its first nightly run and after every later landing of its rows."""
+    t = _t(spark, source_dir)
+    return history.mart_revisions(t.accepted("activity_logs"), t.accepted("shop_transactions"), t.accepted("calendar_days"), start, end)
+
+
+def delivery_changes(spark, source_dir, old="2024-12-10 00:00:00", new="2024-12-17 00:00:00", out_dir=None):
+    """Store and list what changed between two full deliveries of the fact tables."""
+    t = _t(spark, source_dir)
+    return deliveries.delivery_changes({n: t.raw(n) for n in schemas.FACTS}, old, new, out_dir or scratch_dir(spark, "changes"))

@@ -85,6 +85,35 @@ def with_next_event(
     return inside.join(firsts, [*group, b]).withColumn(out, F.coalesce("_inside", "_beyond")).select(*df.columns, out)
 
 
+def with_latest_event(
+    df: DataFrame,
+    events: DataFrame,
+    group: list[str],
+    ts: str,
+    tiebreak: str,
+    values: list[str],
+    out: str,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Add ``out``: a struct of ``ts`` and ``values`` of the latest row of ``events`` in the same group that is not after this row.
+
+    NULL if there is none. Among events of one time the largest ``tiebreak`` wins;
+    it must not be NULL. Each time bucket is ordered on its own and the last event of the
+    earlier buckets is carried forward, as in ``with_next_event``.
+    """
+    b = "_bucket"
+    event = F.struct(F.col(ts), *[F.col(v) for v in values])
+    found = events.select(*group, ts, F.col(tiebreak).alias("_tie"), event.alias("_event")).withColumn("_row", F.lit(False))
+    both = df.withColumn("_row", F.lit(True)).unionByName(found, allowMissingColumns=True).withColumn(b, _bucket(ts, bucket_seconds))
+    seen = Window.partitionBy(*group, b).orderBy(ts, "_row", "_tie").rowsBetween(Window.unboundedPreceding, 0)
+    inside = both.withColumn("_inside", F.last("_event", ignorenulls=True).over(seen)).where("_row")
+    earlier = Window.partitionBy(*group).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    # Rows of df hold no event; as NULL order they are ignored.
+    lasts = both.groupBy(*group, b).agg(F.max_by("_event", F.when(~F.col("_row"), F.struct(ts, "_tie"))).alias("_last"))
+    lasts = lasts.withColumn("_before", F.last("_last", ignorenulls=True).over(earlier)).drop("_last")
+    return inside.join(lasts, [*group, b]).withColumn(out, F.coalesce("_inside", "_before")).select(*df.columns, out)
+
+
 def sessionize(
     df: DataFrame,
     user: str,

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlane.functions.dates import as_datetime, epoch_micros, ts_literal
@@ -216,3 +216,36 @@ def purchase_propensity(
     return model.transform(test).select(
         "user_id", "label", vector_to_array("probability")[1].alias("score")
     )
+
+
+def page_kind(url: str) -> Column:
+    """The first part of a page's path, lower-cased: 'product' for '/Product/7?ref=email'."""
+    path = F.regexp_replace(F.substring_index(url, "?", 1), "^/", "")
+    return F.lower(F.substring_index(path, "/", 1))
+
+
+def session_path_patterns(activity: DataFrame, min_share: float = 0.02) -> DataFrame:
+    """Sequences of two or more page kinds that at least ``min_share`` of all sessions hold in order, with or without others between.
+
+    Requests that repeat the kind before them are dropped first, so a crawler's long
+    run over one kind of page becomes a single entry of its session's path.
+    """
+    from pyspark.ml.fpm import PrefixSpan
+
+    rows = activity.where(F.col("session_id").isNotNull()).select("session_id", "timestamp", "log_id", page_kind("page_url").alias("kind"))
+    steps = with_previous(rows, ["session_id"], "timestamp", "log_id", ["kind"])
+    steps = steps.where(~F.col("kind").eqNullSafe(F.col("prev_kind")))
+    visit = F.sort_array(F.collect_list(F.struct("timestamp", "log_id", "kind")))
+    # PrefixSpan reads its input several times.
+    paths = steps.groupBy("session_id").agg(F.transform(visit, lambda v: F.array(v["kind"])).alias("sequence")).select("sequence").checkpoint()
+    total = paths.count()
+    # The miner rounds the least count up; the exact share is compared below.
+    miner = PrefixSpan(minSupport=max(min_share - 1e-9, 0.0), maxPatternLength=2**31 - 1)
+    found = miner.findFrequentSequentialPatterns(paths)
+    share = F.col("freq") / F.lit(total)
+    return found.where((F.size("sequence") > 1) & (share >= min_share)).select(
+        F.array_join(F.flatten("sequence"), " > ").alias("pattern"),
+        F.size("sequence").alias("length"),
+        F.col("freq").alias("sessions"),
+        share.alias("share"),
+    )

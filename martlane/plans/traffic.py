@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from martlane.functions.dates import as_date, epoch_micros, ts_literal
 from martlane.functions.money import to_money_sum
 from martlane.functions.urls import is_product_page, page_path, product_id_from_url
-from martlane.operators.sequence import sessionize, with_next_event
+from martlane.operators.sequence import sessionize, with_latest_event, with_next_event
 from martlane.plans.marts import calendar_in_range, completed, in_range
 from martlane.sources.quarantine import ACCEPTED_TABLES_SQL
 
@@ -554,6 +554,37 @@ FROM (SELECT *, unnest(terms) AS term FROM f) GROUP BY term
 """
 
 
+def click_session_link(clicks: DataFrame, activity: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
+    """Per click: session and page of the user's latest request not after the click, if it is at most ``gap_seconds`` old."""
+    requests = _users(activity).where(F.col("session_id").isNotNull())
+    requests = requests.select("user_id", "timestamp", "log_id", "session_id", "page_url")
+    rows = clicks.select("click_id", "user_id", F.col("click_timestamp").alias("timestamp"))
+    linked = with_latest_event(_users(rows), requests, ["user_id"], "timestamp", "log_id", ["session_id", "page_url"], "_request")
+    waited = epoch_micros("timestamp") - epoch_micros("_request.timestamp")
+    recent = waited <= gap_seconds * 1_000_000
+    linked = linked.select(
+        "click_id",
+        F.when(recent, F.col("_request.session_id")).alias("session_id"),
+        F.when(recent, F.col("_request.page_url")).alias("page_url"),
+        F.when(recent, waited / SECONDS).alias("seconds_since_request"),
+    )
+    # Clicks without a user can't be linked; they skip the search, so that they form no group.
+    return linked.unionByName(rows.where(F.col("user_id").isNull()).select("click_id"), allowMissingColumns=True)
+
+
+CLICK_SESSION_LINK_SQL = ACCEPTED_TABLES_SQL + """,
+linked AS (
+  SELECT c.click_id, a.session_id, a.page_url, date_diff('microsecond', a."timestamp", c.click_timestamp) / 1000000.0 AS waited,
+         row_number() OVER (PARTITION BY c.click_id ORDER BY a."timestamp" DESC, a.log_id DESC) AS place
+  FROM acc_clicks c JOIN acc_activity a
+    ON a.user_id = c.user_id AND a.session_id IS NOT NULL
+   AND a."timestamp" <= c.click_timestamp AND a."timestamp" >= c.click_timestamp - INTERVAL 30 MINUTE
+)
+SELECT c.click_id, session_id, page_url, CAST(waited AS DOUBLE) AS seconds_since_request
+FROM acc_clicks c LEFT JOIN (SELECT * FROM linked WHERE place = 1) l ON l.click_id = c.click_id
+"""
+
+
 # --- approximate dashboards ------------------------------------------------------
 
 
