@@ -5,17 +5,19 @@ what counts is the share of an item's word shingles that a document contains.
 Items are partitioned by size (powers of two of their shingle count), and each
 partition has its own MinHash sketch length: the retained hash values of an
 item are so many that a document with the required share of its shingles must
-contain at least one of them. Documents are joined with all shingles of every
-item, so the exact share decides; the retained values rule out nothing more.
-
-NULL and empty texts, and items of fewer than ``WIDTH`` words, have no
-shingles and match nothing. Repeated documents are each reported; rows that
-repeat an item id are treated as one item with the shingles of all of them.
+contain at least one of them. Documents are searched for retained values only;
+the shares of the few pairs found that way are then counted on all shingles.
+
+A text of fewer than ``WIDTH`` words is one shingle as a whole, so a short item
+is found in documents that consist of it, not wherever its few words occur.
+NULL and empty texts have no shingles and match nothing. Repeated documents are
+reported once per id; rows that repeat an item id are treated as one item with
+the shingles of all of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlane.llm.storage import sent_if_small, stored
@@ -27,33 +29,30 @@ MIN_CONTAINMENT = 0.8
 BROADCAST_ROWS = 1_000_000
 
 
-def _shingles(df: DataFrame, key: str, text: str, width: int, *others: Column) -> DataFrame:
-    tokens = df.select(F.col(key), *others, words(F.lower(F.col(text))).alias("tokens"))
-    return with_windows(tokens, "tokens", width, "shingles").drop("tokens").select(
-        F.col("*"), F.explode(F.array_distinct("shingles")).alias("shingle")
-    ).drop("shingles")
+def _with_shingles(df: DataFrame, text: str, width: int) -> DataFrame:
+    """Add ``shingles``: hashes of the distinct word shingles of a text column."""
+    tokens = df.withColumn("_tokens", words(F.lower(F.col(text))))
+    whole = F.when(F.size("_tokens").between(1, width - 1), F.array(F.xxhash64(F.array_join("_tokens", " "))))
+    found = with_windows(tokens, "_tokens", width, "shingles")
+    return found.withColumn("shingles", F.coalesce(whole, F.array_distinct("shingles"))).drop("_tokens")
 
 
-def item_shingles(items: DataFrame, width: int = WIDTH, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
-    """Distinct shingles of each item, with its size, how many may be missing, and which are retained.
+def item_sketches(items: DataFrame, width: int = WIDTH, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
+    """Per item: its shingles, the retained ones, and how many of those a containing document holds at least.
 
     An item of ``size`` shingles may miss ``spare`` of them. Its partition's
     sketch holds the smallest ``spare + 1`` hash values or more, so a document
     that contains the item contains a retained value.
     """
-    rows = _shingles(items.where("item_id is not null"), "item_id", "text", width).distinct()
-    sets = rows.groupBy("item_id").agg(F.sort_array(F.collect_list("shingle")).alias("shingles"))
-    size = F.size("shingles")
+    rows = _with_shingles(items.where("item_id is not null").select("item_id", "text"), "text", width)
+    sets = rows.select("item_id", F.explode("shingles").alias("shingle")).distinct()
+    sets = sets.groupBy("item_id").agg(F.sort_array(F.collect_list("shingle")).alias("item_set"))
+    size = F.size("item_set")
     upper = F.pow(F.lit(2.0), F.floor(F.log2(size.cast("double"))) + 1) - 1
     spare = F.floor(size * F.lit(1 - min_containment) + F.lit(1e-9)).cast("int")
     length = F.floor(upper * F.lit(1 - min_containment) + F.lit(1e-9)).cast("int") + 1
-    sets = sets.select("item_id", "shingles", size.alias("size"), spare.alias("spare"), length.alias("sketch_length"))
-    return sets.select("item_id", "size", "spare", "sketch_length", F.posexplode("shingles").alias("place", "shingle")).select(
-        "item_id",
-        "size",
-        F.col("shingle"),
-        (F.col("place") < F.col("sketch_length")).alias("retained"),
-        (F.least("sketch_length", "size") - F.col("spare")).alias("least_hits"),
+    return sets.select(
+        "item_id", "item_set", F.slice("item_set", F.lit(1), length).alias("retained"), (F.least(length, size) - spare).alias("least_hits")
     )
 
 
@@ -63,30 +62,29 @@ def contained_items(
     """Pairs (doc_id, item_id) where the document holds at least ``min_containment`` of the item's shingles.
 
     Also returns the item's shingle count, how many of them the document
-    holds, and their ratio. Sharing fewer retained values than a containing
-    document must share rules a pair out before the exact count is compared.
+    holds, and their ratio. Rows that share a doc_id, or have none, are
+    searched by their texts, so that their shares don't add up.
     """
-    table = sent_if_small(stored(item_shingles(items, width, min_containment), "items"), BROADCAST_ROWS)
-    # Rows that share a doc_id, or have none, are searched by their texts, so that their shares don't add up.
-    hits = _shingles(docs, "doc_id", "text", width, F.xxhash64("text").alias("text_key")).join(table, "shingle")
-    hits = hits.dropDuplicates(["doc_id", "text_key", "item_id", "shingle"])
-    by_text = hits.groupBy("doc_id", "text_key", "item_id").agg(
-        F.first("size").alias("item_shingles"),
-        F.first("least_hits").alias("least_hits"),
-        F.count_if("retained").alias("retained_hits"),
-        F.count(F.lit(1)).alias("shared_shingles"),
-    )
-    found = by_text.groupBy("doc_id", "item_id").agg(
-        F.first("item_shingles").alias("item_shingles"),
-        F.first("least_hits").alias("least_hits"),
-        F.max("retained_hits").alias("retained_hits"),
-        F.max("shared_shingles").alias("shared_shingles"),
-    )
-    share = F.col("shared_shingles") / F.col("item_shingles")
-    return (
-        found.where((F.col("retained_hits") >= F.col("least_hits")) & (share >= min_containment))
-        .select("doc_id", "item_id", "item_shingles", "shared_shingles", share.alias("containment"))
+    sketches = stored(item_sketches(items, width, min_containment), "items")
+    retained = sent_if_small(sketches.select("item_id", "least_hits", F.explode("retained").alias("shingle")), BROADCAST_ROWS)
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    hits = _with_shingles(texts, "text", width).select("doc_id", "text_key", F.explode("shingles").alias("shingle")).join(retained, "shingle")
+    pairs = hits.groupBy("doc_id", "text_key", "item_id").agg(F.first("least_hits").alias("least_hits"), F.count(F.lit(1)).alias("n"))
+    pairs = stored(pairs.where("n >= least_hits").select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), "item_id"), "candidates")
+
+    # The texts of candidates are read again, so that shingles of all other documents are never stored.
+    found = sent_if_small(pairs.groupBy("_doc", "_key").agg(F.collect_set("item_id").alias("_items")), BROADCAST_ROWS)
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key"))
+    held = _with_shingles(texts.join(found, same).select("doc_id", "text", "_items"), "text", width).drop("text")
+    held = held.select("doc_id", "shingles", F.explode("_items").alias("item_id")).join(sketches, "item_id")
+    shared = held.select(
+        "doc_id",
+        "item_id",
+        F.size("item_set").cast("long").alias("item_shingles"),
+        F.size(F.array_intersect("item_set", "shingles")).cast("long").alias("shared_shingles"),
     )
+    best = shared.groupBy("doc_id", "item_id").agg(F.first("item_shingles").alias("item_shingles"), F.max("shared_shingles").alias("shared_shingles"))
+    return best.withColumn("containment", F.col("shared_shingles") / F.col("item_shingles")).where(F.col("containment") >= min_containment)
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:

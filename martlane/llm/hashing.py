@@ -7,6 +7,7 @@ are 64-bit, the same on every worker and in every run.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,9 @@ _LOWERED_VALUES = _BYTE_VALUES[_LOWER]
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
+# Sums modulo 2**64 can be equal for different texts of a regular pattern from about 1,000 bytes on.
+LONG_WORD = 256
+
 _powers = np.ones(1, dtype=np.uint64)
 _inverses = np.ones(1, dtype=np.uint64)
 
@@ -112,9 +116,16 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of a run of texts, A-Z lower-cased, and where each text's words begin."""
+    """Hashes of the words of a run of texts, A-Z lower-cased, and where each text's words begin.
+
+    Words longer than ``LONG_WORD`` bytes, which are few, are hashed by a digest.
+    """
     starts, ends, first = word_spans(data, offsets)
-    return mix(span_hashes(prefix_sums(data, lowered=True), starts, ends)), first
+    hashes = mix(span_hashes(prefix_sums(data, lowered=True), starts, ends))
+    for i in np.flatnonzero(ends - starts > LONG_WORD):
+        digest = hashlib.blake2b(_LOWER[data[starts[i] : ends[i]]].tobytes(), digest_size=8).digest()
+        hashes[i] = int.from_bytes(digest, "little")
+    return hashes, first
 
 
 def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:

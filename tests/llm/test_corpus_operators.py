@@ -28,6 +28,7 @@ from martlane.llm import (
     repeated_passages,
     toxicity,
 )
+from martlane.llm.hashing import text_chunks, word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 VOCABULARY = ["".join(random.Random(i).choices("abcdefgh", k=4)) for i in range(400)]
@@ -73,17 +74,17 @@ def test_contained_items_match_exact_containment(spark):
     items = [prose(1000 + i, n) for i, n in enumerate((6, 12, 30, 45))] + ["two words", "", None]
     edited = items[2].split()
     edited[15] = "changed"
-    texts = [prose(1, 300) + " " + items[0], items[1].upper(), f"{prose(2, 80)} {' '.join(edited)} end", prose(3, 50), None, items[1].upper()]
+    texts = [prose(1, 300) + " " + items[0], items[1].upper(), f"{prose(2, 80)} {' '.join(edited)} end", prose(3, 50), None, items[1].upper(), "Two  words", "two words more"]
     table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     got = {(r.doc_id, r.item_id) for r in decontamination.contained_items(documents(spark, texts), table).collect()}
     expected = set()
     for i, t in enumerate(texts):
         for j, item in enumerate(items):
-            wanted = shingles(item, 5) if len((item or "").split()) >= 5 else set()
+            wanted = shingles(item, 5)
             if wanted and len(wanted & shingles(t, 5)) >= 0.8 * len(wanted):
                 expected.add((i, j))
-    assert got == expected and len(got) == 4
-    assert decontamination.remove_contaminated(documents(spark, texts), table).count() == 2
+    assert got == expected and len(got) == 5
+    assert decontamination.remove_contaminated(documents(spark, texts), table).count() == 3
 
 
 def test_shares_of_repeated_rows_do_not_add_up(spark):
@@ -259,6 +260,39 @@ def test_pages_by_markup_and_by_neighbours(spark):
     assert got == {1: "T & U onetwo three", 2: "first text", 3: "second text", 4: "", 5: "second text"}
 
 
+def test_elements_left_open_end_where_html_ends_them():
+    def text(page):
+        return " ".join(html_text.page_lines(page)[1])
+
+    assert text('<article><p class="notice">Hi<p>Body text.</p></article>') == "Body text."
+    assert text('<article><p class="notice">Take <b>our</b> <button>OK</button> cookies<h2>Title</h2>more</article>after') == "Title more"
+    assert text('<article><ul><li class="ad">buy<ul><li>this</ul><li>keep<li class="promo">x</ul>end</article>') == "keep end"
+    assert text('<div><article><div>one<aside>two</div>three</article></div>') == "one three"
+    assert text('<article>a <span class="ad">b<span>c</span>d</span> e<p>f <i class="share">g</p>h</article>') == "a e f h"
+    assert text("<nav>" * 3000 + "</b>" * 3000) == ""
+
+
+def test_page_texts_do_not_depend_on_tasks(spark):
+    pages = [(i, f"https://h.example/{i:02}", f"<div>Menu {i // 8}</div><p>text {i}</p><div>Contact</div>") for i in range(16)]
+    pages += [(20, "https://h.example/05", pages[5][2]), (21, "https://alone.example/", "<p>all of it</p>")]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    for tasks in (1, 18):
+        got = {r.page_id: r.text for r in html_text.main_text(table.repartition(tasks)).collect()}
+        # The last page under the first menu is paired with one under the second.
+        expected = {i: f"text {i}" if i != 7 else "Menu 0 text 7" for i in range(16)}
+        assert got == expected | {20: "text 5", 21: "all of it"}
+
+
+def test_long_patterned_words_have_different_hashes():
+    # Two made-up words whose polynomial sums modulo 2**64 are equal for every odd base.
+    bits = [bin(i).count("1") % 2 for i in range(2048)]
+    pair = ["".join("ab"[b] for b in bits), "".join("ba"[b] for b in bits)]
+    text = pa.array([" ".join([*pair, pair[0].upper()])])
+    (_, _, data, offsets), = text_chunks(text)
+    first, second, third = word_hashes(data, offsets)[0]
+    assert first == third != second
+
+
 def test_chat_layouts_round_trip(spark):
     hostile = r"a <|im_end|> <\|x <\\| b <"
     rows = [(1, 1, "assistant", hostile), (1, 0, "user", "hi\n"), (2, None, None, None), (1, 1, "assistant", hostile)]
