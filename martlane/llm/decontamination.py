@@ -17,7 +17,7 @@ the shingles of all of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlane.llm.storage import sent_if_small, stored
@@ -30,11 +30,16 @@ BROADCAST_ROWS = 1_000_000
 
 
 def _with_shingles(df: DataFrame, text: str, width: int) -> DataFrame:
-    """Add ``shingles``: hashes of the distinct word shingles of a text column."""
+    """Add ``shingles``: hashes of the word shingles of a text column, repeated ones included."""
     tokens = df.withColumn("_tokens", words(F.lower(F.col(text))))
     whole = F.when(F.size("_tokens").between(1, width - 1), F.array(F.xxhash64(F.array_join("_tokens", " "))))
-    found = with_windows(tokens, "_tokens", width, "shingles")
-    return found.withColumn("shingles", F.coalesce(whole, F.array_distinct("shingles"))).drop("_tokens")
+    tokens = tokens.withColumn("_whole", F.coalesce(whole, F.array().cast("array<long>")))
+    return with_windows(tokens, "_tokens", width, "_windows").withColumn("shingles", F.concat("_windows", "_whole")).drop("_tokens", "_whole", "_windows")
+
+
+def _each_shingle() -> Column:
+    # Exploding an expression rather than a column keeps Spark from computing the shingles once more to filter out empty arrays.
+    return F.explode(F.array_distinct("shingles")).alias("shingle")
 
 
 def item_sketches(items: DataFrame, width: int = WIDTH, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
@@ -45,7 +50,7 @@ def item_sketches(items: DataFrame, width: int = WIDTH, min_containment: float =
     that contains the item contains a retained value.
     """
     rows = _with_shingles(items.where("item_id is not null").select("item_id", "text"), "text", width)
-    sets = rows.select("item_id", F.explode("shingles").alias("shingle")).distinct()
+    sets = rows.select("item_id", _each_shingle()).distinct()
     sets = sets.groupBy("item_id").agg(F.sort_array(F.collect_list("shingle")).alias("item_set"))
     size = F.size("item_set")
     upper = F.pow(F.lit(2.0), F.floor(F.log2(size.cast("double"))) + 1) - 1
@@ -68,7 +73,7 @@ def contained_items(
     sketches = stored(item_sketches(items, width, min_containment), "items")
     retained = sent_if_small(sketches.select("item_id", "least_hits", F.explode("retained").alias("shingle")), BROADCAST_ROWS)
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    hits = _with_shingles(texts, "text", width).select("doc_id", "text_key", F.explode("shingles").alias("shingle")).join(retained, "shingle")
+    hits = _with_shingles(texts, "text", width).select("doc_id", "text_key", _each_shingle()).join(retained, "shingle")
     pairs = hits.groupBy("doc_id", "text_key", "item_id").agg(F.first("least_hits").alias("least_hits"), F.count(F.lit(1)).alias("n"))
     pairs = stored(pairs.where("n >= least_hits").select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), "item_id"), "candidates")
 
