@@ -1,8 +1,8 @@
 """Prepare a corpus for training: filter, de-duplicate, decontaminate and tokenise its documents.
 
 Each stage takes all that its predecessor kept, and its result is stored before
-the next one starts, so a failed run can resume from the last stored stage. All
-stages but the last return the columns of ``documents``.
+the next one starts, so a lost executor never costs more than work of the
+running stage. All stages but the last return the columns of ``documents``.
 """
 
 from __future__ import annotations
