@@ -5,8 +5,8 @@ Quantile sketches of the measures are built per language and source and merged
 per language, and each group's cutoffs come from its own sketch: a value is an
 outlier when it lies more than ``SPREADS`` times as far from the median as the
 group's tail quantile on that side. Texts shorter than most of their group get
-wider limits, since rates over few words vary more. Groups of under ``MIN_GROUP`` documents use their language's
-merged sketch, since quantiles of a handful of rows say little. Verdicts come
+wider limits, since rates over few words vary more. Quantiles of a handful of rows say little, so each group's are
+averaged with those of its language's merged sketch, which weigh as much as ``LANGUAGE_WEIGHT`` documents. Verdicts come
 from joining the cutoffs back on language and source.
 
 NULL texts count as empty. NULL languages and sources form groups of their own.
@@ -28,7 +28,7 @@ SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
-MIN_GROUP = 100
+LANGUAGE_WEIGHT = 100
 # Share of a group in each tail. Groups with more junk than this would take it for normal.
 TAIL = 0.2
 SPREADS = 9.0
@@ -112,8 +112,8 @@ def cutoffs(measured: DataFrame, lang: str = "lang", source: str = "source") ->
     joined = per_source.join(per_lang, F.col("lang").eqNullSafe(F.col("of_lang")))
 
     def quantile(k: str, q: float) -> Column:
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(k)).otherwise(F.col(f"lang_{k}"))
-        return F.kll_sketch_get_quantile_double(sketch, F.lit(q))
+        own, language = (F.kll_sketch_get_quantile_double(c, F.lit(q)) for c in (k, f"lang_{k}"))
+        return (F.col("n") * own + LANGUAGE_WEIGHT * language) / (F.col("n") + LANGUAGE_WEIGHT)
 
     out = [quantile("n_words", TAIL).alias("short_words")]
     for k, (_, per) in rates.items():

@@ -362,6 +362,9 @@ def remove_repeated(docs: DataFrame, whole_characters: bool = False) -> DataFram
 
 def clean_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut out of their texts and ``n_chars`` brought up to date, other columns unchanged."""
-    cut = remove_repeated(docs, whole_characters=True)
+    # Columns of the caller that are named like the measures are put aside.
+    aside = {c: f"_own_{c}" for c in docs.columns if c in ("kept", "n_bytes", "n_removed", "n_spans")}
+    cut = remove_repeated(docs.withColumnsRenamed(aside), whole_characters=True)
     text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.decode("kept", "UTF-8"))
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    cut = cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
+    return cut.select(*[F.col(aside.get(c, c)).alias(c) for c in docs.columns])

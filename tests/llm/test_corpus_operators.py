@@ -165,8 +165,9 @@ def test_repeated_passages_match_brute_force(spark):
                 covered[s : s + 200] = True
         assert bytes(got[i].kept) == np.frombuffer(b, np.uint8)[~covered].tobytes()
         assert (got[i].n_bytes, got[i].n_removed) == (len(b), covered.sum())
-    cleaned = repeated_passages.clean_documents(documents(spark, texts))
-    assert cleaned.columns == documents(spark, texts).columns and cleaned.where("length(text) != n_chars").count() == 0
+    cleaned = repeated_passages.clean_documents(documents(spark, texts).withColumn("kept", F.lit("mine")))
+    assert cleaned.columns == [*documents(spark, texts).columns, "kept"]
+    assert cleaned.where("length(text) != n_chars or kept != 'mine'").count() == 0
 
 
 def test_frequent_blocks_give_the_same_passages(spark):
