@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from martlane import schemas
 from martlane.functions.dates import as_date
 from martlane.operators.upsert import read_table, upsert
-from martlane.plans import analytics, behaviour, deliveries, demand, features, history, marts, pipelines, profile, quality, recommendations, traffic
+from martlane.plans import analytics, behaviour, deliveries, demand, features, history, marts, pipelines, profile, quality, recommendations, traffic, upkeep
 from martlane.runtime import scratch_dir
 from martlane.plans.warehouse import Warehouse
 from martlane.sources.raw import Tables
@@ -521,3 +521,22 @@ def delivery_changes(spark, source_dir, old="2024-12-10 00:00:00", new="2024-12-
     """Store and list what changed between two full deliveries of the fact tables."""
     t = _t(spark, source_dir)
     return deliveries.delivery_changes({n: t.raw(n) for n in schemas.FACTS}, old, new, out_dir or scratch_dir(spark, "changes"))
+
+
+# --- upkeep of a stored warehouse ------------------------------------------------
+
+
+def retry_quarantine(spark, warehouse_dir):
+    """Load quarantined fact rows whose user or product has arrived since."""
+    return upkeep.retry_quarantine(Warehouse(spark, warehouse_dir))
+
+
+def erase_users(spark, warehouse_dir, users: str | None = None):
+    """Erase the personal data of users (ids separated by commas; by default, all inactive ones)."""
+    ids = None if users is None else spark.createDataFrame([(int(u),) for u in str(users).split(",")], "user_id long")
+    return upkeep.erase_users(Warehouse(spark, warehouse_dir), ids)
+
+
+def compact_fact_tables(spark, warehouse_dir, rows_per_file=1_000_000):
+    """Merge small files of the fact tables, event date by event date."""
+    return upkeep.compact_fact_tables(Warehouse(spark, warehouse_dir), int(rows_per_file))

@@ -30,6 +30,9 @@ from martlane import schemas
 from martlane.functions.dates import date_id
 from martlane.functions.money import amount_is_bad, parse_amount
 
+# How a rejected row is kept as JSON text: with all digits of its times.
+ROW_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+
 REASONS = ("null_key", "bad_number", "orphan", "duplicate_key")
 
 
@@ -121,18 +124,19 @@ def flag_rows(table: str, df: DataFrame, users: DataFrame | None = None, product
     return flagged.select(*cols, "reject_reason")
 
 
-def report_rows(table: str, flagged: DataFrame, keep_row: bool = False) -> DataFrame:
+def report_rows(table: str, flagged: DataFrame, keep_row: bool = False, besides: tuple[str, ...] = ()) -> DataFrame:
     """One quarantine report row per raw row: table, id, landed_at, verdict.
 
-    With ``keep_row`` the raw row itself is kept as JSON text in ``row``.
+    With ``keep_row`` the raw row itself is kept as JSON text in ``row``. Columns
+    named in ``besides`` aren't part of the raw row and are passed on.
     """
     key = schemas.KEYS[table]
     rid = date_id(key).cast("long") if table == "calendar_days" else F.col(key).cast("long")
     landed = F.col("landed_at") if "landed_at" in flagged.columns else F.lit(None).cast("timestamp_ntz")
     extra = []
     if keep_row:
-        raw_cols = [c for c in flagged.columns if c != "reject_reason"]
-        extra = [F.to_json(F.struct(*[F.col(c) for c in raw_cols])).alias("row")]
+        raw_cols = [c for c in flagged.columns if c not in ("reject_reason", *besides)]
+        extra = [F.to_json(F.struct(*[F.col(c) for c in raw_cols]), ROW_FORMAT).alias("row")]
     return flagged.select(
         F.lit(table).alias("table_name"),
         rid.alias("id"),
@@ -140,6 +144,7 @@ def report_rows(table: str, flagged: DataFrame, keep_row: bool = False) -> DataF
         F.col("reject_reason").isNull().alias("accepted"),
         F.col("reject_reason"),
         *extra,
+        *besides,
     )
 
 
