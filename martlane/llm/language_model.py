@@ -53,6 +53,11 @@ def totals(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(values, first).astype(values.dtype)
 
 
+def narrow(n: np.ndarray) -> np.ndarray:
+    """The same counts in as few bytes as the largest one needs."""
+    return n.astype(np.min_scalar_type(n.max()))
+
+
 def discounts(seen: np.ndarray) -> np.ndarray:
     """Modified Kneser-Ney discounts of counts 0, 1, 2 and 3 or more, from how many entries have counts 1 to 4."""
     ones, twos, threes, fours = seen.tolist()
@@ -180,7 +185,7 @@ def _train_pairs(texts: DataFrame, model: Model) -> None:
             pairs, n = pairs[order], n[order]
             used = np.flatnonzero(np.diff(cuts))
             parts = [(cuts[s], cuts[s + 1]) for s in used]
-            columns = [pa.array(used), *(pa.array([x[a:b].tobytes() for a, b in parts], pa.binary()) for x in (pairs, n))]
+            columns = [pa.array(used), *(pa.array([x[a:b].tobytes() for a, b in parts], pa.binary()) for x in (pairs, narrow(n)))]
             return pa.RecordBatch.from_arrays(columns, names=["shard", "pairs", "n"])
 
         held: list[np.ndarray] = []
@@ -201,11 +206,12 @@ def _train_pairs(texts: DataFrame, model: Model) -> None:
         parts: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
         for batch in batches:
             for shard, pairs, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                parts.setdefault(shard, []).append((np.frombuffer(pairs, np.uint64), np.frombuffer(n, np.uint32)))
+                pairs = np.frombuffer(pairs, np.uint64)
+                parts.setdefault(shard, []).append((pairs, np.frombuffer(n, f"u{len(n) // len(pairs)}").astype(np.uint64)))
         for shard in sorted(parts):
             pairs, n = totals(*map(np.concatenate, zip(*parts.pop(shard), strict=True)))
             model.save(f"pairs-{shard}", pairs)
-            model.save(f"pair-counts-{shard}", n)
+            model.save(f"pair-counts-{shard}", narrow(n))
             # How many successors each first word has once, twice and more often.
             first, at = np.unique(pairs >> _HALF, return_index=True)
             model.save(f"firsts-{shard}", first)

@@ -232,6 +232,13 @@ def test_language_model_shares_sum_to_one(spark, tmp_path):
     assert language_model.score(documents(spark, texts), model).where("score < 0").count() == len(texts)
 
 
+def test_counts_of_any_size_are_kept():
+    for most in (1, 255, 256, 5_000_000_000):
+        counts = np.array([1, most], np.uint64)
+        assert language_model.narrow(counts).tolist() == counts.tolist()
+    assert language_model.narrow(np.array([1, 200], np.uint64)).itemsize == 1
+
+
 def test_toxic_texts_are_found_by_word_forms():
     texts, labels = [], []
     for i in range(900):
