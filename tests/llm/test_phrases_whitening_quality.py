@@ -9,10 +9,12 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from martlane.llm import phrases, quality_classifier, whitening
+from martlane.llm.storage import Steps
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 WORDS = ["of", "The", "the", "sea", "été", "a b", "salt", "and", "stone", "x" * 300]
@@ -58,6 +60,13 @@ def test_phrases_match_brute_force(spark, monkeypatch):
     assert phrases.collocations(docs.where("text = ''")).count() == 0
 
 
+def test_large_rows_are_stored_in_small_groups(spark):
+    steps = Steps(spark, "large-rows", rows_together=2)
+    (file,) = steps.next(spark.range(7).coalesce(1)).inputFiles()
+    assert pq.ParquetFile(file.removeprefix("file://")).metadata.num_row_groups == 4
+    steps.done()
+
+
 def test_scores_of_very_frequent_phrases_stay_exact(spark):
     big = 3_000_000_007
     row = spark.createDataFrame([(big, 10**14 + 1, [big], [big + 1])], "a long, n long, heads array<long>, tails array<long>")
