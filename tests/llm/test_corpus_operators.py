@@ -268,6 +268,20 @@ def test_pages_by_markup_and_by_neighbours(spark):
     assert got == {1: "T & U onetwo three", 2: "first text", 3: "second text", 4: "", 5: "second text"}
 
 
+def test_marked_pages_are_compared_too(spark):
+    def page(i, title, rest=""):
+        share = "<div>Share this story</div>"
+        return i, f"https://a.example/{i}", f"<article><h1>{title}</h1>{share}<p>Is.</p><p>text {i}</p><p>more {i}</p>{rest}</article>"
+
+    versions = [(i, f"https://b.example/{i}", f"<main><div>one</div><div>two</div><div>three</div><div>edit {i}</div></main>") for i in (8, 9)]
+    table = spark.createDataFrame([page(1, "A"), page(2, "B"), page(3, "C", "<div>only here</div>"), *versions], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html_text.main_text(table).collect()}
+    assert got == {
+        1: "A Is. text 1 more 1", 2: "B Is. text 2 more 2", 3: "C Is. text 3 more 3 only here",
+        8: "one two three edit 8", 9: "one two three edit 9",
+    }
+
+
 def test_elements_left_open_end_where_html_ends_them():
     def text(page):
         return " ".join(html_text.page_lines(page)[1])
