@@ -77,11 +77,14 @@ def id_order(table: str) -> list[Column]:
     return [F.col(schemas.KEYS[table])]
 
 
-def accepted_rows(table: str, df: DataFrame, users: DataFrame | None = None, products: DataFrame | None = None) -> DataFrame:
+def accepted_rows(
+    table: str, df: DataFrame, users: DataFrame | None = None, products: DataFrame | None = None, tasks: int | None = None
+) -> DataFrame:
     """The rows of ``table`` that the load accepts, in the warehouse schema.
 
     ``users`` and ``products`` are the raw (or loaded) dimensions used for the
-    reference checks of event tables.
+    reference checks of event tables. ``tasks`` sets how many tasks compare the
+    ids of an event table, instead of the session's number of shuffle partitions.
     """
     key = schemas.KEYS[table]
     cols = df.columns
@@ -90,6 +93,8 @@ def accepted_rows(table: str, df: DataFrame, users: DataFrame | None = None, pro
         out = df.where(F.col(key).isNotNull()).dropDuplicates([key])
         return finish(table, out.select(*cols))
     valid = early_reason(table, df, users, products).where(F.col("_early").isNull()).drop("_early")
+    if tasks:
+        valid = valid.repartition(tasks, key)
     # Earliest landed row per id: rows sharing an id and a landing time are
     # copies, so keeping one of them is exact. A partition-only window needs
     # no map-side sort (a row_number filter would add one), and the final

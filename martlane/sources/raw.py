@@ -21,6 +21,10 @@ def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.schema(schemas.RAW[table]).parquet(table_path(source_dir, table))
 
 
+# A task that compares ids sorts its rows in memory.
+ROWS_PER_TASK = 500_000
+
+
 class Tables:
     """Lazy access to the raw and accepted versions of the six tables.
 
@@ -46,5 +50,13 @@ class Tables:
         if table not in self._accepted:
             users = self.raw("shop_users") if table in schemas.FACTS else None
             products = self.raw("shop_products") if table in schemas.FACTS else None
-            self._accepted[table] = accepted_rows(table, self.raw(table), users, products)
+            self._accepted[table] = accepted_rows(table, self.raw(table), users, products, self._tasks(table))
         return self._accepted[table]
+
+    def _tasks(self, table: str) -> int | None:
+        """How many tasks an event table needs if the session's shuffle partitions are too few for it."""
+        if table not in schemas.FACTS:
+            return None
+        # Parquet keeps row counts beside the data, so no rows are read.
+        needed = -(-self.raw(table).count() // ROWS_PER_TASK)
+        return needed if needed > int(self.spark.conf.get("spark.sql.shuffle.partitions")) else None
