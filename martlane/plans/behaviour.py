@@ -199,7 +199,8 @@ def purchase_propensity(
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    feats = propensity_features(activity, transactions, clicks, cutoff)
+    # Stored once: scaling, training and scoring each read the features again.
+    feats = propensity_features(activity, transactions, clicks, cutoff).checkpoint()
     logged = feats.select(
         "user_id", "label", *[signed_log(c).alias(c) for c in PROPENSITY_FEATURES]
     )
