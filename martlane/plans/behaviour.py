@@ -119,6 +119,8 @@ def customer_kmeans_segments(activity: DataFrame, transactions: DataFrame, k: in
         "user_id",
         *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in SEGMENT_FEATURES[:-1]],
     ).withColumn("avg_order_value", F.col("revenue") / F.col("orders"))
+    # Stored once: scaling, clustering and the result each read the features again.
+    buyers = buyers.checkpoint()
     logged = buyers.select("user_id", *SEGMENT_FEATURES, *[signed_log(c).alias(f"_l_{c}") for c in SEGMENT_FEATURES])
     pipeline = Pipeline(
         stages=[
