@@ -40,7 +40,8 @@ def page_transitions(activity: DataFrame) -> DataFrame:
 
 def page_transition_rank(activity: DataFrame, damping: float = 0.85) -> DataFrame:
     """Random-surfer score of every page that takes part in a transition."""
-    ranks = pagerank(page_transitions(activity), damping=damping)
+    # Stored once: the ranking reads the transitions several times.
+    ranks = pagerank(page_transitions(activity).checkpoint(), damping=damping)
     return ranks.select(F.col("node").alias("page_path"), F.col("rank").alias("score"))
 
 
