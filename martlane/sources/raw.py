@@ -7,9 +7,12 @@ type drift fails loudly instead of silently changing a metric.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martlane import schemas
+from martlane.runtime import path_exists, with_shuffle_partitions
 
 
 def table_path(source_dir: str, table: str) -> str:
@@ -21,7 +24,7 @@ def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.schema(schemas.RAW[table]).parquet(table_path(source_dir, table))
 
 
-# A task that compares ids sorts its rows in memory.
+# A task that compares, joins or groups rows holds them in memory.
 ROWS_PER_TASK = 500_000
 
 
@@ -30,6 +33,8 @@ class Tables:
 
     DataFrames are built once per table and shared, so every job over a
     ``Tables`` refers to one plan per table and Spark can reuse its exchanges.
+    Their session has shuffle partitions for all event rows together, if that is
+    more than ``spark`` has; adaptive execution merges those that turn out small.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str):
@@ -40,9 +45,19 @@ class Tables:
 
     def raw(self, table: str) -> DataFrame:
         if table not in self._raw:
-            self._raw[table] = read_raw(self.spark, self.source_dir, table)
+            self._raw[table] = read_raw(self.session, self.source_dir, table)
         return self._raw[table]
 
+    @cached_property
+    def _event_rows(self) -> dict[str, int]:
+        """Rows of the event tables that are there. Parquet keeps row counts beside the data, so no rows are read."""
+        found = [t for t in schemas.FACTS if path_exists(self.spark, table_path(self.source_dir, t))]
+        return {t: read_raw(self.spark, self.source_dir, t).count() for t in found}
+
+    @cached_property
+    def session(self) -> SparkSession:
+        return with_shuffle_partitions(self.spark, -(-sum(self._event_rows.values()) // ROWS_PER_TASK))
+
     def accepted(self, table: str) -> DataFrame:
         """Rows that pass validation (see ``martlane.sources.quarantine``)."""
         from martlane.sources.quarantine import accepted_rows
@@ -57,6 +72,5 @@ class Tables:
         """How many tasks an event table needs if the session's shuffle partitions are too few for it."""
         if table not in schemas.FACTS:
             return None
-        # Parquet keeps row counts beside the data, so no rows are read.
-        needed = -(-self.raw(table).count() // ROWS_PER_TASK)
+        needed = -(-self._event_rows[table] // ROWS_PER_TASK)
         return needed if needed > int(self.spark.conf.get("spark.sql.shuffle.partitions")) else None
