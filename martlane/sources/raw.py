@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from martlane import schemas
-from martlane.runtime import path_exists, with_shuffle_partitions
+from martlane.runtime import path_exists, sized_session
 
 
 def table_path(source_dir: str, table: str) -> str:
@@ -25,7 +25,7 @@ def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 
 
 # A task that compares, joins or groups rows holds them in memory.
-ROWS_PER_TASK = 500_000
+ROWS_PER_TASK = 250_000
 
 
 class Tables:
@@ -56,7 +56,7 @@ class Tables:
 
     @cached_property
     def session(self) -> SparkSession:
-        return with_shuffle_partitions(self.spark, -(-sum(self._event_rows.values()) // ROWS_PER_TASK))
+        return sized_session(self.spark, -(-sum(self._event_rows.values()) // ROWS_PER_TASK))
 
     def accepted(self, table: str) -> DataFrame:
         """Rows that pass validation (see ``martlane.sources.quarantine``)."""
