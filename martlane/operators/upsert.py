@@ -16,6 +16,8 @@ Plain Parquet has no ``MERGE``, so the operator:
    is reading), then
 5. dynamically overwrites exactly the touched partitions of the target.
 
+The first update becomes the table as it is.
+
 Other partitions are never rewritten. Single writer; a failed run leaves the
 target as it was before step 5 or with the partitions of step 5 rewritten.
 """
@@ -30,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martlane.functions.dates import ts_literal
-from martlane.runtime import fs_and_path, path_exists, remove_own_dir
+from martlane.runtime import fs_and_path, move_if_absent, path_exists, remove_own_dir
 
 
 class DuplicateKeyError(ValueError):
@@ -99,8 +101,7 @@ def upsert(
         staged = spark.read.schema(schema).parquet(staged_path).select(*cols)
         if check_keys:
             check_unique(staged, keys)
-        if not path_exists(spark, target):
-            staged.write.mode("overwrite").options(**writer_opts).partitionBy(partition_col).parquet(target)
+        if move_if_absent(spark, staged_path, target):
             return len(touched)
         ptype = schema[partition_col].dataType
         values = [F.lit(v).cast(ptype) for v in touched]
