@@ -29,6 +29,10 @@ from martlane.functions.urls import product_id_from_url
 from martlane.sources.quarantine import ACCEPTED_TABLES_SQL
 
 
+# Rows of the product-by-day grid that one task produces.
+GRID_ROWS_PER_TASK = 1_000_000
+
+
 def in_range(df: DataFrame, ts: str, start, end, only_days=None) -> DataFrame:
     """Rows of ``df`` whose event time falls on a day in ``[start, end]``
     (and, when given, in the list ``only_days``)."""
@@ -158,12 +162,24 @@ def daily_product_performance(
             F.count("unit_price").alias("_price_n"),
         )
     )
-    # Dense product-by-day grid: each product row expands to the days of the
-    # range (a generator, not a join), then keeps those in the calendar.
-    grid = products.select(
-        "product_id", "price", F.explode(_grid_days(calendar, start, end, only_days)).alias("day")
-    ).join(days, "day")
-    return grid.join(facts, ["product_id", "day"], "left").select(
+    # Dense product-by-day grid: what happened to a product is joined to it as a list,
+    # and only then does its row expand to the days of the range. So the grid itself
+    # is neither shuffled nor sorted.
+    measures = [f for f in facts.schema.fields if f.name not in ("product_id", "day")]
+    busy = facts.groupBy("product_id").agg(F.collect_list(F.struct("day", *[f.name for f in measures])).alias("_busy"))
+    busy_days = F.coalesce(F.col("_busy.day"), F.array().cast("array<date>"))
+    idle = F.transform(
+        F.array_except("_days", busy_days),
+        lambda day: F.struct(day.alias("day"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in measures]),
+    )
+    listed = products.select("product_id", "price", _grid_days(calendar, start, end, only_days).alias("_days"))
+    tasks = -(-products.count() * days.count() // GRID_ROWS_PER_TASK)
+    if tasks > 1:
+        listed = listed.repartition(tasks, "product_id")
+    grid = listed.join(busy, "product_id", "left").select(
+        "product_id", "price", F.inline(F.when(F.col("_busy").isNull(), idle).otherwise(F.concat("_busy", idle)))
+    )
+    return grid.join(days, "day").select(
         "product_id",
         "date_id",
         F.coalesce("_views", F.lit(0)).cast("long").alias("total_views"),
